@@ -7,7 +7,8 @@ Catalyst prune columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 SCHEMAS = {
     # One row per text file of a document collection.
@@ -36,8 +37,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landing table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one landing table as its declared columns and types.
+
+    Columns are selected by name and cast to the declared type, so a file
+    that stores, say, an integer label as a double still reads; the select
+    keeps column pruning and filter pushdown into the Parquet scan.
+    """
+    declared = _parse_datatype_string(SCHEMAS[name])
+    raw = spark.read.parquet(table_path(data_dir, name))
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
 def corpus_files(spark, data_dir):

@@ -75,7 +75,8 @@ def project_rows(rows: DataFrame, key: str, col: str, svd: TruncatedSVD,
     v = svd.v.astype(float)
     sigma = svd.sigma.astype(float)
     out_cols = [key, *keep]
-    schema = rows.select(*out_cols).schema.simpleString()[len("struct<"):-1]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                       for f in rows.select(*out_cols).schema.fields)
 
     def project(batches):
         for pdf in batches:

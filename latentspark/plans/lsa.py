@@ -90,20 +90,17 @@ def _term_factor_frame(spark, vocab_pdf: pd.DataFrame, svd: TruncatedSVD) -> Dat
         pdf, "term_id int, term string, v array<double>, vs array<double>, vs_unit array<double>")
 
 
-def fit_index(spark: SparkSession, corpus: DataFrame, lemmas: DataFrame,
-              k=DEFAULT_RANK, size=DEFAULT_VOCABULARY) -> SemanticIndex:
-    """Fit the semantic index on a corpus (``file_path``, ``content``)."""
-    k = _resolve(k, DEFAULT_RANK)
-    size = _resolve(size, DEFAULT_VOCABULARY)
-    ensure_checkpoint_dir(spark)
+def term_counts_and_vocabulary(spark: SparkSession, doc_terms: DataFrame, key: str,
+                               n_docs: int, size: int):
+    """Term counts per document and the ``size`` terms of highest corpus count.
 
-    doc_terms = C.document_terms_of(corpus, lemmas).checkpoint(eager=True)
-    n_docs = doc_terms.count()
-    tf = (doc_terms.select("file_path", F.explode("terms").alias("term"))
-          .groupBy("file_path", "term").agg(F.count(F.lit(1)).alias("tf"))
+    Returns (tf, vocabulary frame, vocabulary pandas frame).  The vocabulary
+    is cut to ``size`` rows, so it may live on the Spark driver; ties in
+    corpus count go to the smaller term.
+    """
+    tf = (doc_terms.select(key, F.explode("terms").alias("term"))
+          .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
           .checkpoint(eager=True))
-
-    # The vocabulary is cut to ``size`` rows, so it may live on the driver.
     top = (tf.groupBy("term").agg(F.sum("tf").alias("cf"), F.count(F.lit(1)).alias("df"))
            .orderBy(F.col("cf").desc(), F.col("term").asc()).limit(size).collect())
     vocab_pdf = pd.DataFrame({
@@ -115,24 +112,50 @@ def fit_index(spark: SparkSession, corpus: DataFrame, lemmas: DataFrame,
     vocab_pdf["idf"] = np.log((n_docs + 1.0) / (vocab_pdf["df"].to_numpy() + 1.0))
     vocabulary = spark.createDataFrame(
         vocab_pdf, "term_id int, term string, cf long, df long, idf double")
+    return tf, vocabulary, vocab_pdf
+
+
+def svd_of_terms(doc_terms: DataFrame, vocab_pdf: pd.DataFrame, n_docs: int,
+                 k: int) -> TruncatedSVD:
+    """Truncated SVD of the TF-IDF matrix of ``doc_terms`` over a vocabulary.
+
+    Term counting and IDF weighting run in the JVM (a count vectorizer with
+    a fixed vocabulary, then an element-wise product), so the SVD reads
+    sparse vectors straight from the document table.
+    """
     n_terms = len(vocab_pdf)
+    if n_terms == 0:
+        return TruncatedSVD(np.zeros(0), np.zeros((0, 0)), n_docs, 0)
+    counter = CountVectorizerModel.from_vocabulary(
+        list(vocab_pdf["term"]), inputCol="terms", outputCol="counts")
+    weigher = ElementwiseProduct(scalingVec=Vectors.dense(vocab_pdf["idf"].to_numpy()),
+                                 inputCol="counts", outputCol="tfidf")
+    vectors = weigher.transform(counter.transform(doc_terms.select("terms"))).select("tfidf")
+    vectors = vectors.persist()
+    try:
+        return truncated_svd(vectors, k, n_docs, n_terms)
+    finally:
+        vectors.unpersist()
+
 
+def fit_index(spark: SparkSession, corpus: DataFrame, lemmas: DataFrame,
+              k=DEFAULT_RANK, size=DEFAULT_VOCABULARY) -> SemanticIndex:
+    """Fit the semantic index on a corpus (``file_path``, ``content``)."""
+    k = _resolve(k, DEFAULT_RANK)
+    size = _resolve(size, DEFAULT_VOCABULARY)
+    ensure_checkpoint_dir(spark)
+
+    doc_terms = C.document_terms_of(corpus, lemmas).checkpoint(eager=True)
+    n_docs = doc_terms.count()
+    tf, vocabulary, vocab_pdf = term_counts_and_vocabulary(
+        spark, doc_terms, "file_path", n_docs, size)
+    n_terms = len(vocab_pdf)
+
+    # The vocabulary holds at most ``size`` rows: a proven bound for broadcasting.
     weights = (tf.join(F.broadcast(vocabulary.select("term", "term_id", "idf")), "term")
                .select("file_path", "term_id", "term", "tf",
                        (F.col("tf") * F.col("idf")).alias("tfidf")))
-
-    if n_terms == 0:
-        svd = TruncatedSVD(np.zeros(0), np.zeros((0, 0)), n_docs, 0)
-    else:
-        counter = CountVectorizerModel.from_vocabulary(
-            list(vocab_pdf["term"]), inputCol="terms", outputCol="counts")
-        weigher = ElementwiseProduct(scalingVec=Vectors.dense(vocab_pdf["idf"].to_numpy()),
-                                     inputCol="counts", outputCol="tfidf")
-        vectors = weigher.transform(counter.transform(doc_terms)).select("tfidf").persist()
-        try:
-            svd = truncated_svd(vectors, k, n_docs, n_terms)
-        finally:
-            vectors.unpersist()
+    svd = svd_of_terms(doc_terms, vocab_pdf, n_docs, k)
 
     term_concepts = _term_factor_frame(spark, vocab_pdf, svd)
     document_concepts = _document_factors(spark, corpus, weights, term_concepts, svd)
@@ -140,34 +163,53 @@ def fit_index(spark: SparkSession, corpus: DataFrame, lemmas: DataFrame,
                          n_docs, n_terms, lemmas)
 
 
-def _document_factors(spark, corpus, weights, term_concepts, svd) -> DataFrame:
-    """US = A V per document, U = US / sigma, and unit-length US rows.
+def document_vectors(corpus: DataFrame, weights: DataFrame, term_concepts: DataFrame,
+                     rank: int, key: str = "file_path") -> DataFrame:
+    """(key, us): each document's TF-IDF row times V, zeros for no index term.
 
     V is at most ``size`` x ``k`` doubles, so it is broadcast to the long
-    TF-IDF table; each document then sums its scaled rows.  Every document
-    also contributes a zero row, so documents without index terms get zeros.
+    TF-IDF table.  The products are summed per (document, concept) with a
+    partial aggregation, so a document ships at most ``k`` partial sums per
+    task and the final group per document holds exactly ``k`` values.
     """
-    r = svd.rank
-    zeros = F.array_repeat(F.lit(0.0), r)
-    scaled = (weights.select("file_path", "term_id", "tfidf")
-              .join(F.broadcast(term_concepts.select("term_id", "v")), "term_id")
-              .select("file_path", scale(F.col("v"), F.col("tfidf")).alias("w")))
-    marks = corpus.select("file_path", zeros.alias("w"))
-    us = (scaled.unionByName(marks).groupBy("file_path")
-          .agg(F.aggregate(F.collect_list("w"), zeros,
-                           lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("us")))
-    sigma = F.array(*[F.lit(float(s)) for s in svd.sigma]) if r else F.array().cast("array<double>")
-    with_u = us.select("file_path",
-                       F.zip_with("us", sigma, lambda a, s: a / s).alias("u"), "us")
+    if rank == 0:
+        return corpus.select(key, F.array().cast("array<double>").alias("us"))
+    parts = (weights.select(key, "term_id", "tfidf")
+             .join(F.broadcast(term_concepts.select("term_id", "v")), "term_id")
+             .select(key, F.posexplode(scale(F.col("v"), F.col("tfidf")))
+                     .alias("concept", "w")))
+    zeros = corpus.select(key, F.explode(F.sequence(F.lit(0), F.lit(rank - 1))).alias("concept"),
+                          F.lit(0.0).alias("w"))
+    sums = parts.unionByName(zeros).groupBy(key, "concept").agg(F.sum("w").alias("w"))
+    return (sums.groupBy(key)
+            .agg(F.sort_array(F.collect_list(F.struct("concept", "w"))).alias("cw"))
+            .select(key, F.col("cw.w").alias("us")))
+
+
+def factor_rows(us: DataFrame, sigma: np.ndarray, key: str = "file_path") -> DataFrame:
+    """(key, u, us, us_unit): U = US / sigma and unit-length US rows.
+
+    A row whose norm is below ``ZERO_NORM`` times the largest norm of the
+    frame has no direction, and its ``us_unit`` is null.
+    """
+    sig = (F.array(*[F.lit(float(x)) for x in sigma]) if len(sigma)
+           else F.array().cast("array<double>"))
+    with_u = us.select(key, F.zip_with("us", sig, lambda a, s: a / s).alias("u"), "us")
     with_norm = with_u.withColumn(
         "norm", F.sqrt(F.aggregate("us", F.lit(0.0), lambda acc, x: acc + x * x)))
     with_norm = with_norm.checkpoint(eager=True)
     max_norm = with_norm.agg(F.max("norm")).first()[0] or 0.0
     return with_norm.select(
-        "file_path", "u", "us",
+        key, "u", "us",
         unit_or_null(F.col("us"), F.col("norm"), ZERO_NORM * max_norm).alias("us_unit"))
 
 
+def _document_factors(spark, corpus, weights, term_concepts, svd) -> DataFrame:
+    """US = A V per document, U = US / sigma, and unit-length US rows."""
+    us = document_vectors(corpus, weights, term_concepts, svd.rank)
+    return factor_rows(us, svd.sigma)
+
+
 # ---------------------------------------------------------------------------
 # Index cache: one fit per session, data folder and parameters
 # ---------------------------------------------------------------------------

@@ -456,3 +456,73 @@ def feed_org_item_counts(spark, data_dir):
 
 def feed_arrival_quality(spark, data_dir):
     return arrival_quality_of(tables.feed_envelopes(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# The flatten job: write every output of a landing table and count it
+# ---------------------------------------------------------------------------
+
+FLATTEN_OUTPUTS = ["envelopes", "quarantined_files", "parents", "children",
+                   "exported_records", "quarantined_records"]
+
+
+def flatten_output_dir(spark: SparkSession, data_dir: str) -> str:
+    """Stable output folder of a flatten run under the shared checkpoint root."""
+    import hashlib
+
+    from latentspark.session import checkpoint_root
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/latentspark/feed-flatten-{digest}"
+
+
+def write_delimited(records: DataFrame, path: str) -> None:
+    """Delimited parent files, one folder per data partition, each with the header.
+
+    Records are written verbatim: the header is the only column name, and
+    quoting is off because records never contain the quote-free separator
+    rejected by the export.
+    """
+    (records.select("DataPartition", F.col("record").alias(EXPORT_HEADER))
+     .write.mode("overwrite").partitionBy("DataPartition")
+     .option("header", True).option("sep", "\u0001").option("quote", "\u0000")
+     .option("escape", "\u0000").csv(path))
+
+
+def flatten_feed(spark: SparkSession, envelopes: DataFrame, out_dir: str) -> DataFrame:
+    """Parse, flatten and export a table of envelopes into ``out_dir``.
+
+    Writes envelopes, quarantined files, parent and child tables, the
+    delimited export and the rejected records; every output is replaced on
+    rerun.  Returns (output, rows) per output, counted from what was written.
+    """
+    out = out_dir.rstrip("/")
+    parsed = parse_envelopes(envelopes).persist()
+    parents = parent_rows_of(items_of(parsed)).persist()
+    exported = export_records_of(parents).persist()
+    try:
+        parsed.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(f"{out}/envelopes")
+        quarantined_files(envelopes).write.mode("overwrite").parquet(f"{out}/quarantined_files")
+        source_parents_of(parents).write.mode("overwrite").parquet(f"{out}/parents")
+        auditor_children_of(parents).write.mode("overwrite").parquet(f"{out}/children")
+        write_delimited(exported.where(~F.col("rejected")), f"{out}/exported_records")
+        (exported.where(F.col("rejected")).drop("rejected")
+         .write.mode("overwrite").parquet(f"{out}/quarantined_records"))
+    finally:
+        exported.unpersist()
+        parents.unpersist()
+        parsed.unpersist()
+    counts = []
+    for name in FLATTEN_OUTPUTS:
+        if name == "exported_records":
+            n = (spark.read.option("header", True).option("sep", "\u0001")
+                 .option("quote", "\u0000").csv(f"{out}/{name}").count())
+        else:
+            n = spark.read.parquet(f"{out}/{name}").count()
+        counts.append((name, n))
+    return spark.createDataFrame(counts, "output string, rows long")
+
+
+def feed_flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the envelope table of a data folder and report output counts."""
+    return flatten_feed(spark, tables.feed_envelopes(spark, data_dir),
+                        flatten_output_dir(spark, data_dir))

@@ -132,3 +132,66 @@ def split_key_payload(lines: DataFrame) -> DataFrame:
 def delimited_key_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-blank delimited line split into key, payload, id and num."""
     return split_key_payload(tables.delimited_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# The same results in SQL over views named after the tables
+# ---------------------------------------------------------------------------
+
+def _zoned_ts_sql(source: str) -> str:
+    """Rows of ``source`` with ``ts``: the zoned date string as a UTC instant."""
+    return _ZONED_TS_TEMPLATE.replace("{source}", source)
+
+
+# Instant of a zoned date string, as a timestamp in UTC (fixed zone offsets).
+_ZONED_TS_TEMPLATE = r"""
+  WITH parts AS (
+    SELECT *, regexp_extract(raw_ts,
+        '^[A-Za-z]+ ([A-Za-z]{3}) (\d{2}) (\d{2}:\d{2}:\d{2}) (\S+) (\d{4})$',
+        ['mon', 'day', 'clock', 'zone', 'year']) AS p
+    FROM {source}
+  ), zoned AS (
+    SELECT *, CASE
+        WHEN regexp_matches(p.zone, '^[+-]\d{4}$') THEN
+          (CASE WHEN p.zone[1] = '-' THEN -1 ELSE 1 END)
+          * (CAST(p.zone[2:3] AS INTEGER) * 60 + CAST(p.zone[4:5] AS INTEGER))
+        WHEN p.zone = 'UTC' THEN 0 WHEN p.zone = 'PST' THEN -480
+        WHEN p.zone = 'PDT' THEN -420 WHEN p.zone = 'EST' THEN -300
+        WHEN p.zone = 'EDT' THEN -240 WHEN p.zone = 'CET' THEN 60
+        WHEN p.zone = 'CEST' THEN 120 END AS offset_minutes
+    FROM parts
+  )
+  SELECT rec_id, raw_ts, item, amount, ref,
+         CASE WHEN p.mon <> '' AND offset_minutes IS NOT NULL THEN
+           try_strptime(p.day || ' ' || p.mon || ' ' || p.year || ' ' || p.clock,
+                        '%d %b %Y %H:%M:%S') - to_minutes(offset_minutes) END AS ts
+  FROM zoned
+"""
+
+DATED_RECORD_PARSE_SQL = f"""
+SELECT rec_id, ts, ts IS NOT NULL AS ts_valid, item, amount, ref
+FROM ({_zoned_ts_sql("dated_records")}) t
+"""
+
+DATED_RECORD_DATES_SQL = f"""
+SELECT rec_id, ts, CAST(ts AS DATE) AS record_date, item, amount, ref
+FROM ({_zoned_ts_sql("dated_records")}) t
+"""
+
+DATED_RECORDS_DISTINCT_SQL = """
+SELECT rec_id, raw_ts, item, amount, ref, count(*) AS copies
+FROM dated_records
+GROUP BY rec_id, raw_ts, item, amount, ref
+"""
+
+DAILY_ITEM_AMOUNTS_SQL = f"""
+WITH dated AS (
+  SELECT CAST(ts AS DATE) AS record_date, item, amount
+  FROM ({_zoned_ts_sql("(SELECT DISTINCT * FROM dated_records)")}) t
+)
+SELECT record_date, item, count(*) AS records, sum(amount) AS amount_total,
+       count(*) - count(amount) AS null_amounts
+FROM dated
+WHERE record_date IS NOT NULL
+GROUP BY record_date, item
+"""

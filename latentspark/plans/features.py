@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from latentspark.functions import text as T
@@ -59,9 +60,14 @@ def bucket_idf(counts: DataFrame, n_docs: int) -> DataFrame:
 
 def hashed_tfidf_of(docs: DataFrame, key: str, text: str,
                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """(key, bucket, count, idf, tfidf) for every positive bucket of every row."""
-    n_docs = docs.count()
-    counts = bucket_counts(hashed_vectors(docs, key, text, buckets), key, buckets)
+    """(key, bucket, count, idf, tfidf) for every positive bucket of every row.
+
+    The sparse count vectors are persisted (memory, then disk) so the
+    document frequencies and the output read them without tokenizing twice.
+    """
+    vectors = hashed_vectors(docs, key, text, buckets).persist(StorageLevel.MEMORY_AND_DISK)
+    n_docs = vectors.count()
+    counts = bucket_counts(vectors, key, buckets)
     idf = bucket_idf(counts, n_docs)
     # ``idf`` holds at most ``buckets`` rows: a proven bound for broadcasting.
     return (counts.join(F.broadcast(idf), "bucket")

@@ -48,16 +48,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over all cores when its files give fewer splits.
+
+    Text tables are CPU-bound per row (tokenizing, XML and JSON parsing).
+    A landing table written as one large file yields a single split, which
+    would run every later stage in one task; it is repartitioned round
+    robin.  A table that already has at least as many splits as there are
+    cores - any table of real size - is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def corpus_files(spark, data_dir):
-    return read_table(spark, data_dir, "corpus_files")
+    return spread(read_table(spark, data_dir, "corpus_files"))
 
 
 def post_lines(spark, data_dir):
-    return read_table(spark, data_dir, "post_lines")
+    return spread(read_table(spark, data_dir, "post_lines"))
 
 
 def feed_envelopes(spark, data_dir):
-    return read_table(spark, data_dir, "feed_envelopes")
+    return spread(read_table(spark, data_dir, "feed_envelopes"))
 
 
 def dated_records(spark, data_dir):
@@ -77,7 +92,7 @@ def search_probes(spark, data_dir):
 
 
 def documents(spark, data_dir):
-    return read_table(spark, data_dir, "documents")
+    return spread(read_table(spark, data_dir, "documents"))
 
 
 def embeddings(spark, data_dir):

@@ -16,6 +16,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from latentspark.operators.ranking import dense_index
+
 
 def _prune(counts: pd.Series, capacity: int) -> pd.Series:
     if len(counts) <= capacity:
@@ -50,11 +52,13 @@ def frequent_items(df: DataFrame, item: str, capacity: int,
                                 "count": summary.to_numpy(dtype="int64")})
 
     merged = (source.mapInPandas(summarize, schema)
-              .groupBy("item").agg(F.sum("count").alias("count")))
-    # The (capacity + 1)-th largest merged counter is subtracted from all;
-    # the merged table holds at most partitions x capacity rows.
-    cut_rows = (merged.orderBy(F.col("count").desc()).limit(capacity + 1)
-                .agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("c")).first())
-    cut = cut_rows["c"] if cut_rows["n"] > capacity else 0
+              .groupBy("item").agg(F.sum("count").alias("count"))).persist()
+    # The (capacity + 1)-th largest merged counter is subtracted from all.
+    # The merged table holds up to partitions x capacity rows, so that
+    # counter is found with a distributed sort, not by gathering a top list.
+    ranked = dense_index(merged.select("count", "item"),
+                         [F.col("count").desc(), F.col("item").asc()], "_pos")
+    cut_row = ranked.where(F.col("_pos") == capacity).select("count").first()
+    cut = cut_row["count"] if cut_row is not None else 0
     return (merged.select("item", (F.col("count") - F.lit(cut)).alias("estimate"))
             .where(F.col("estimate") > 0))

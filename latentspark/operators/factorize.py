@@ -13,12 +13,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 
 # Relative cut for singular values: smaller ones are numerical zeros.
 RELATIVE_CUTOFF = 1e-6
+# Matrix rows per task of the iterative solver.  Each solver step is one
+# Spark job over the cached rows, so tiny partitions only add task overhead;
+# large matrices still get one task per this many rows.
+ROWS_PER_PARTITION = 50_000
 
 
 @dataclass
@@ -58,10 +63,16 @@ def truncated_svd(vectors: DataFrame, k: int, n_rows: int, n_cols: int,
     if k_eff <= 0:
         return TruncatedSVD(np.zeros(0), np.zeros((n_cols, 0)), n_rows, n_cols)
     col = vectors.columns[0]
-    mllib_rows = MLUtils.convertVectorColumnsFromML(vectors, col).select(col)
-    matrix = RowMatrix(mllib_rows, numRows=n_rows, numCols=n_cols)
-    # ARPACK needs k < n; at k == n (tiny inputs) MLlib's dense solver applies.
-    svd = matrix.computeSVD(k_eff, computeU=False, rCond=1e-12)
+    parts = max(1, min(vectors.rdd.getNumPartitions(),
+                       int(np.ceil(n_rows / float(ROWS_PER_PARTITION)))))
+    mllib_rows = (MLUtils.convertVectorColumnsFromML(vectors, col).select(col)
+                  .coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        matrix = RowMatrix(mllib_rows, numRows=n_rows, numCols=n_cols)
+        # ARPACK needs k < n; at k == n (tiny inputs) MLlib's dense solver applies.
+        svd = matrix.computeSVD(k_eff, computeU=False, rCond=1e-12)
+    finally:
+        mllib_rows.unpersist()
     sigma = np.asarray(svd.s.toArray(), dtype=float)
     v = np.asarray(svd.V.toArray(), dtype=float).reshape(n_cols, -1)
     if sigma.size:

@@ -380,13 +380,19 @@ def arrival_quality_of(envelopes: DataFrame, late_hours: int = 24) -> DataFrame:
     all_files = envelopes.groupBy(utc_date(F.col("received_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("files"))
     parsed = parse_envelopes(envelopes)
-    order = Window.partitionBy("envelope_id").orderBy("received_at", "file_path")
+    # The first delivery of each envelope id is a grouped minimum joined back,
+    # so an id resent very many times is never sorted in one task.
+    arrival = F.struct("received_at", "file_path")
+    firsts = (parsed.where(F.col("envelope_id").isNotNull()).groupBy("envelope_id")
+              .agg(F.min(arrival).alias("first_arrival")))
+    parsed = parsed.join(firsts, "envelope_id", "left")
     dropped = F.size(F.filter("items", lambda i: F.coalesce(
         clean(i.getField("env:Data").getField("sr:Source").getField("_organizationId"))
         .try_cast("long").isNull(), F.lit(True))))
     per_file = parsed.select(
         "received_at", "item_count", dropped.alias("dropped"),
-        (F.col("envelope_id").isNotNull() & (F.row_number().over(order) > 1)).alias("resent"),
+        (F.col("envelope_id").isNotNull() & (arrival != F.col("first_arrival")))
+        .alias("resent"),
         (F.col("envelope_time").isNotNull()
          & (F.unix_micros("received_at") - F.unix_micros("envelope_time")
             > F.lit(late_hours * 3_600_000_000))).alias("late"))

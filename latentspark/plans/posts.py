@@ -146,9 +146,13 @@ def post_arrival_quality_of(lines: DataFrame, late_seconds: int = 3600) -> DataF
         "line_no", "received_at", _is_valid().alias("valid"),
         F.col("p.id").alias("post_id"),
         parse_zoned_timestamp(F.col("p.created_at")).alias("created_at"))
-    first_line = Window.partitionBy("post_id").orderBy("line_no")
-    valid = parsed.where("valid").withColumn(
-        "redelivered", F.row_number().over(first_line) > 1)
+    # The first line of each post comes from a grouped minimum (partial per
+    # task) joined back on post_id, so a post redelivered very many times
+    # is never sorted in one task; AQE splits a hot join key if needed.
+    valid = parsed.where("valid")
+    first = valid.groupBy("post_id").agg(F.min("line_no").alias("first_line"))
+    valid = valid.join(first, "post_id").withColumn(
+        "redelivered", F.col("line_no") > F.col("first_line"))
     lag = (F.unix_micros("received_at") - F.unix_micros("created_at")) / F.lit(1_000_000)
     valid_daily = valid.groupBy(utc_date(F.col("received_at")).alias("arrival_date")).agg(
         F.count_if("redelivered").alias("redelivered"),

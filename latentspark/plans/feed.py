@@ -16,10 +16,12 @@ Tables
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from latentspark.functions.timestamps import utc_date
+from latentspark.operators.sequence import PART, partition_summaries, range_sorted
 from latentspark.sources import tables
 
 SEP = "|^|"
@@ -299,38 +301,138 @@ def current_auditors_of(current: DataFrame, children: DataFrame) -> DataFrame:
         "organizationId", "sourceId", "auditorId", *AUDITOR_FIELDS)
 
 
+def _history_events(items: DataFrame, key: list[str]) -> DataFrame:
+    """Items that open or close a version, with an ``opens`` flag.
+
+    An insert opens a version when the previous item of its key is absent,
+    a delete, or carries other values; a delete closes one when the
+    previous item is an insert.  The previous item of a partition's first
+    row comes from the last row of the nearest non-empty partition before.
+    """
+    rows = range_sorted(items.select(*key, *ORDER_FIELDS, "is_insert", "vals"),
+                        key, ORDER_FIELDS)
+    tails = partition_summaries(
+        rows, lambda pdf: {"k0": int(pdf[key[0]].iloc[-1]), "k1": int(pdf[key[1]].iloc[-1]),
+                           "ins": bool(pdf["is_insert"].iloc[-1]),
+                           "vals": pdf["vals"].iloc[-1]},
+        "k0 long, k1 long, ins boolean, vals string")
+    carry, last = {}, None
+    for part in sorted(tails):
+        carry[part] = last
+        last = tails[part]
+    schema = (f"{key[0]} long, {key[1]} long, envelope_time timestamp, file_path string, "
+              "item_index int, opens boolean")
+
+    def flag(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            prev = carry.get(int(pdf[PART].iloc[0]))
+            same = (pdf[key[0]] == pdf[key[0]].shift()) & (pdf[key[1]] == pdf[key[1]].shift())
+            prev_ins = pdf["is_insert"].shift().where(same)
+            prev_vals = pdf["vals"].shift().where(same)
+            if prev is not None and int(pdf[key[0]].iloc[0]) == prev["k0"] \
+                    and int(pdf[key[1]].iloc[0]) == prev["k1"]:
+                prev_ins.iloc[0], prev_vals.iloc[0] = prev["ins"], prev["vals"]
+            has_prev = prev_ins.notna()
+            prev_ins = prev_ins.fillna(False).astype(bool)
+            ins = pdf["is_insert"].astype(bool)
+            opens = ins & (~has_prev | ~prev_ins | (prev_vals != pdf["vals"]))
+            closes = ~ins & has_prev & prev_ins
+            out = pdf[opens | closes]
+            yield out.assign(opens=opens[opens | closes])[
+                [*key, "envelope_time", "file_path", "item_index", "opens"]]
+
+    return rows.mapInPandas(_carry_batches(flag), schema)
+
+
+def _carry_batches(fn):
+    """Run ``fn`` over a partition's batches as one frame, so shifts see every row.
+
+    A partition holds one range of (key, order); its size is the table's
+    size over the partition count, never a whole key.
+    """
+    def whole(batches):
+        frames = [b for b in batches if len(b)]
+        if frames:
+            yield from fn([pd.concat(frames, ignore_index=True)])
+    return whole
+
+
+def _number_versions(events: DataFrame, key: list[str]) -> DataFrame:
+    """valid_to (next event time of the key) and version_no (opens so far)."""
+    rows = range_sorted(events, key, ORDER_FIELDS)
+
+    def summarize(pdf):
+        last_k = (int(pdf[key[0]].iloc[-1]), int(pdf[key[1]].iloc[-1]))
+        on_last = (pdf[key[0]] == last_k[0]) & (pdf[key[1]] == last_k[1])
+        return {"f0": int(pdf[key[0]].iloc[0]), "f1": int(pdf[key[1]].iloc[0]),
+                "first_time": pdf["envelope_time"].iloc[0],
+                "l0": last_k[0], "l1": last_k[1],
+                "last_opens": int(pdf["opens"][on_last].sum()),
+                "all_last": bool(on_last.all())}
+
+    parts = partition_summaries(
+        rows, summarize, "f0 long, f1 long, first_time timestamp, l0 long, l1 long, "
+                         "last_opens long, all_last boolean")
+    order = sorted(parts)
+    before, after = {}, {}
+    run_key, run_opens = None, 0
+    for part in order:
+        s = parts[part]
+        before[part] = (run_key, run_opens)
+        if s["all_last"] and run_key == (s["l0"], s["l1"]):
+            run_opens += s["last_opens"]
+        else:
+            run_key, run_opens = (s["l0"], s["l1"]), s["last_opens"]
+    for i, part in enumerate(order):
+        nxt = parts[order[i + 1]] if i + 1 < len(order) else None
+        after[part] = None if nxt is None else ((nxt["f0"], nxt["f1"]), nxt["first_time"])
+    schema = (f"{key[0]} long, {key[1]} long, version_no int, valid_from timestamp, "
+              "valid_to timestamp, file_path string, item_index int")
+
+    def number(batches):
+        for pdf in batches:
+            part = int(pdf[PART].iloc[0])
+            same_next = ((pdf[key[0]] == pdf[key[0]].shift(-1))
+                         & (pdf[key[1]] == pdf[key[1]].shift(-1)))
+            valid_to = pdf["envelope_time"].shift(-1).where(same_next)
+            nxt = after[part]
+            if nxt is not None and (int(pdf[key[0]].iloc[-1]), int(pdf[key[1]].iloc[-1])) == nxt[0]:
+                valid_to.iloc[-1] = nxt[1]
+            group = (pdf[key[0]].astype(str) + ":" + pdf[key[1]].astype(str))
+            version = pdf["opens"].astype(int).groupby(group).cumsum()
+            run_key, run_opens = before[part]
+            if run_key is not None:
+                first = (pdf[key[0]] == run_key[0]) & (pdf[key[1]] == run_key[1])
+                version = version + first.astype(int) * run_opens
+            out = pdf.assign(version_no=version.astype("int32"), valid_to=valid_to,
+                             valid_from=pdf["envelope_time"])[pdf["opens"].astype(bool)]
+            yield out[[*key, "version_no", "valid_from", "valid_to", "file_path", "item_index"]]
+
+    return rows.mapInPandas(_carry_batches(number), schema)
+
+
 def source_history_of(parents: DataFrame) -> DataFrame:
     """Version history (SCD type 2) of every source key.
 
     The open version of a key always holds the values of its latest item
     when that item is an insert, so an insert opens a version exactly when
     the previous item is absent, a delete, or carries other values; a
-    delete closes a version when the previous item is an insert.
+    delete closes a version when the previous item is an insert.  The scans
+    run over range partitions of (key, order), so a source with a very
+    large share of the items is split over several tasks.
     """
     key = ["Source_organizationId", "Source_sourceId"]
-    vals = F.struct(*STATE_FIELDS, "DataPartition")
     items = (parents.where(F.col("envelope_time").isNotNull())
-             .dropDuplicates(["file_path", "item_index"])
-             .select(*key, *ORDER_FIELDS, "FFAction", *STATE_FIELDS, "DataPartition",
-                     vals.alias("vals")))
-    w = Window.partitionBy(*key).orderBy(*ORDER_FIELDS)
-    is_insert = F.col("FFAction") == "I" + END
-    prev_insert = F.lag(is_insert).over(w)
-    prev_vals = F.lag("vals").over(w)
+             .dropDuplicates(["file_path", "item_index"]))
     flagged = items.select(
-        "*",
-        (is_insert & (F.coalesce(~prev_insert, F.lit(True))
-                      | ~F.coalesce(prev_vals.eqNullSafe(F.col("vals")), F.lit(False))))
-        .alias("opens"),
-        (~is_insert & F.coalesce(prev_insert, F.lit(False))).alias("closes_only"))
-    events = flagged.where(F.col("opens") | F.col("closes_only"))
-    we = Window.partitionBy(*key).orderBy(*ORDER_FIELDS)
-    versions = events.select(
-        "*", F.lead("envelope_time").over(we).alias("valid_to")).where("opens")
-    wv = Window.partitionBy(*key).orderBy(*ORDER_FIELDS)
-    return versions.select(
-        *key, F.row_number().over(wv).cast("int").alias("version_no"),
-        F.col("envelope_time").alias("valid_from"), "valid_to", "file_path", "item_index",
+        *key, *ORDER_FIELDS, (F.col("FFAction") == "I" + END).alias("is_insert"),
+        F.to_json(F.struct(*STATE_FIELDS, "DataPartition")).alias("vals"))
+    versions = _number_versions(_history_events(flagged, key), key)
+    values = items.select("file_path", "item_index", *STATE_FIELDS, "DataPartition")
+    return versions.join(values, ["file_path", "item_index"]).select(
+        *key, "version_no", "valid_from", "valid_to", "file_path", "item_index",
         *STATE_FIELDS, "DataPartition")
 
 

@@ -58,11 +58,20 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     return _parsed(lines).where(~_is_valid()).select("line_no", "received_at", "json")
 
 
-def first_deliveries(posts: DataFrame) -> DataFrame:
-    """One row per post_id: the delivery with the smallest line_no."""
+def first_deliveries(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per post_id: the delivery with the smallest line_no.
+
+    ``columns`` names the fields the caller needs (all by default); only
+    those travel through the shuffle and are read from the feed.
+    """
+    keep = [c for c in (columns or posts.columns) if c not in ("post_id", "line_no")]
     first = posts.groupBy("post_id").agg(
-        F.min_by(F.struct(*[c for c in posts.columns if c != "post_id"]), "line_no").alias("f"))
-    return first.select("post_id", "f.*").select(*posts.columns)
+        F.min_by(F.struct("line_no", *keep), "line_no").alias("f"))
+    return first.select("post_id", "f.*").select("post_id", "line_no", *keep)
+
+
+# Fields of a post that the hashtag reports use.
+TAG_FIELDS = ["user_id", "created_at", "text"]
 
 
 def hashtag_maps_of(posts: DataFrame) -> DataFrame:
@@ -76,7 +85,7 @@ def post_hashtags(posts: DataFrame) -> DataFrame:
 
 
 def hashtag_totals_of(posts: DataFrame) -> DataFrame:
-    tags = post_hashtags(first_deliveries(posts))
+    tags = post_hashtags(first_deliveries(posts, TAG_FIELDS))
     return tags.groupBy("hashtag").agg(
         F.sum("n").cast("long").alias("occurrences"),
         F.count(F.lit(1)).alias("posts"),
@@ -86,7 +95,8 @@ def hashtag_totals_of(posts: DataFrame) -> DataFrame:
 
 
 def user_post_counts_of(posts: DataFrame) -> DataFrame:
-    firsts = first_deliveries(posts).where(F.col("user_id").isNotNull())
+    firsts = first_deliveries(
+        posts, ["user_id", "screen_name", "created_at"]).where(F.col("user_id").isNotNull())
     total = firsts.count()
     per_user = firsts.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("posts"),
@@ -100,7 +110,7 @@ def user_post_counts_of(posts: DataFrame) -> DataFrame:
 
 def hashtag_users_approx_of(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact post counts and HyperLogLog++ distinct-user estimates per hashtag."""
-    tags = post_hashtags(first_deliveries(posts))
+    tags = post_hashtags(first_deliveries(posts, TAG_FIELDS))
     return tags.groupBy("hashtag").agg(
         F.count(F.lit(1)).alias("posts"),
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"),
@@ -114,7 +124,7 @@ def top_hashtags_approx_of(posts: DataFrame, k: int = 100,
     The summary capacity is chosen so that the undercount of any estimate is
     at most half of ``relative_error`` times the total occurrences.
     """
-    tags = post_hashtags(first_deliveries(posts))
+    tags = post_hashtags(first_deliveries(posts, TAG_FIELDS))
     capacity = max(4 * k, int(math.ceil(2.0 / relative_error)))
     heavy = frequent_items(tags, "hashtag", capacity, weight="n")
     w = Window.orderBy(F.col("estimate").desc(), F.col("item").asc())
@@ -126,7 +136,7 @@ def top_hashtags_approx_of(posts: DataFrame, k: int = 100,
 
 def hashtag_pairs_of(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     """Pairs of distinct hashtags used together, counted over distinct posts."""
-    firsts = first_deliveries(posts).select(
+    firsts = first_deliveries(posts, TAG_FIELDS).select(
         "post_id", "user_id",
         F.array_sort(F.map_keys(hashtag_counts(F.col("text")))).alias("tags"))
     with_pairs = firsts.where(F.size("tags") >= 2).select(
@@ -172,7 +182,7 @@ def post_arrival_quality_of(lines: DataFrame, late_seconds: int = 3600) -> DataF
 
 def hourly_hashtags_of(posts: DataFrame) -> DataFrame:
     """Per UTC hour of post time and hashtag: occurrences and posts."""
-    tags = post_hashtags(first_deliveries(posts)).where(F.col("created_at").isNotNull())
+    tags = post_hashtags(first_deliveries(posts, TAG_FIELDS)).where(F.col("created_at").isNotNull())
     return tags.groupBy(utc_hour(F.col("created_at")).alias("hour_start"), "hashtag").agg(
         F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("posts"))
 

@@ -195,3 +195,23 @@ FROM dated
 WHERE record_date IS NOT NULL
 GROUP BY record_date, item
 """
+
+DELIMITED_KEY_PAYLOAD_SQL = r"""
+WITH split AS (
+  SELECT line_no,
+         CASE WHEN regexp_matches(line, '^"[^"]*"')
+              THEN regexp_extract(line, '^"([^"]*)"', 1)
+              ELSE regexp_extract(line, '^([^ \t]*)', 1) END AS key,
+         NULLIF(trim(regexp_extract(line, '^(?:"[^"]*"|[^ \t]*)[ \t]*(.*)$', 1), ' ' || chr(9)),
+                '') AS payload
+  FROM delimited_lines
+  WHERE regexp_replace(line, '[ \t]', '', 'g') <> ''
+)
+SELECT line_no, key, payload,
+       CASE WHEN regexp_matches(payload, '\bid:"[^"]*"')
+            THEN regexp_extract(payload, '\bid:"([^"]*)"', 1) END AS record_id,
+       TRY_CAST(NULLIF(regexp_extract(payload, '\bnum:\s*([+-]?\d+)', 1), '') AS BIGINT) AS num,
+       COALESCE(regexp_matches(payload, '\bid:"[^"]*"')
+                AND regexp_extract(payload, '\bnum:\s*([+-]?\d+)', 1) <> '', false) AS parsed
+FROM split
+"""

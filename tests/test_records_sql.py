@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from latentspark.plans import records
-from test_records import DATED
+from test_records import DATED, LINES
 
 CASES = [
     (records.dated_record_parse, records.DATED_RECORD_PARSE_SQL),
@@ -26,14 +26,12 @@ def _norm(rows):
     return sorted(out, key=repr)
 
 
-def _duck(folder, sql):
+def _duck(folder, sql, table="dated_records"):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    con.execute(f"CREATE VIEW dated_records AS SELECT * FROM "
-                f"read_parquet('{folder}/dated_records.parquet/**/*.parquet')"
-                if os.path.isdir(f"{folder}/dated_records.parquet") else
-                f"CREATE VIEW dated_records AS SELECT * FROM "
-                f"read_parquet('{folder}/dated_records.parquet')")
+    path = f"{folder}/{table}.parquet"
+    source = f"{path}/**/*.parquet" if os.path.isdir(path) else path
+    con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{source}')")
     return con.execute(sql).fetchall()
 
 
@@ -48,3 +46,11 @@ def test_against_sql_on_built_rows(spark, table_dir, job, sql):
 def test_against_sql_on_small_tables(spark, small_dir, job, sql):
     got = [tuple(r) for r in job(spark, small_dir).collect()]
     assert _norm(got) == _norm(_duck(small_dir, sql))
+
+
+def test_key_payload_against_sql(spark, table_dir, small_dir):
+    table_dir("delimited_lines", [(i + 1, s) for i, s in enumerate(LINES)])
+    for folder in (table_dir.folder, small_dir):
+        got = [tuple(r) for r in records.delimited_key_payload(spark, folder).collect()]
+        want = _duck(folder, records.DELIMITED_KEY_PAYLOAD_SQL, "delimited_lines")
+        assert _norm(got) == _norm(want)

@@ -49,26 +49,16 @@ def parse_python(raw):
     return (local - dt.timedelta(minutes=minutes)).replace(tzinfo=UTC)
 
 
-def utc(ts):
-    return None if ts is None else ts.astimezone(UTC)
-
-
 def test_parse_keeps_every_row(spark, table_dir):
     table_dir("dated_records", DATED)
+    # Collected timestamps are naive values in the session zone, UTC here.
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     out = records.dated_record_parse(spark, table_dir.folder).collect()
-    assert len(out) == len(DATED)
-    got = sorted((r.rec_id, utc(r.ts.replace(tzinfo=UTC) if r.ts else None), r.ts_valid,
-                  r.item, r.amount, r.ref) for r in _as_utc(spark, out))
+    got = sorted((r.rec_id, r.ts.replace(tzinfo=UTC) if r.ts else None, r.ts_valid,
+                  r.item, r.amount, r.ref) for r in out)
     want = sorted((rid, parse_python(raw), parse_python(raw) is not None, item, amount, ref)
                   for rid, raw, item, amount, ref in DATED)
-    assert [g[:3] for g in got] == [w[:3] for w in want]
-    assert [g[3:] for g in got] == [w[3:] for w in want]
-
-
-def _as_utc(spark, rows):
-    # Collected timestamps come back in the session zone, which the fixture sets to UTC.
-    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
-    return rows
+    assert got == want
 
 
 def test_dates_do_not_depend_on_session_zone(spark, table_dir):

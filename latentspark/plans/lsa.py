@@ -20,7 +20,6 @@ Search
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +28,7 @@ from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from latentspark.functions.vectors import dot, scale, unit_or_null
+from latentspark.functions.vectors import scale, unit_or_null
 from latentspark.operators.factorize import TruncatedSVD, truncated_svd
 from latentspark.operators.ranking import top_k_per_group
 from latentspark.operators.similarity import top_k_matches

@@ -51,6 +51,23 @@ def fix_signs(v: np.ndarray) -> np.ndarray:
     return v * signs
 
 
+def _cache_java_rows(matrix: RowMatrix, jvm):
+    """Cache the matrix's JVM row set as deserialized vectors, when reachable.
+
+    The solver runs one Spark job per matrix-vector product; reading cached
+    vectors instead of converting cached DataFrame rows on every step
+    halves its time.  PySpark exposes no public handle on the JVM rows, so
+    this goes through the wrapper's model and simply skips caching if that
+    is unavailable.  Returns the cached row set, or None.
+    """
+    try:
+        java_rows = matrix._java_matrix_wrapper._java_model.rows()
+        java_rows.persist(jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK())
+    except Exception:
+        return None
+    return java_rows
+
+
 def truncated_svd(vectors: DataFrame, k: int, n_rows: int, n_cols: int,
                   cutoff: float = RELATIVE_CUTOFF) -> TruncatedSVD:
     """Top singular values and right vectors of the rows in ``vectors``.
@@ -65,14 +82,22 @@ def truncated_svd(vectors: DataFrame, k: int, n_rows: int, n_cols: int,
     col = vectors.columns[0]
     parts = max(1, min(vectors.rdd.getNumPartitions(),
                        int(np.ceil(n_rows / float(ROWS_PER_PARTITION)))))
-    mllib_rows = (MLUtils.convertVectorColumnsFromML(vectors, col).select(col)
-                  .coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK))
+    mllib_rows = MLUtils.convertVectorColumnsFromML(vectors, col).select(col).coalesce(parts)
+    matrix = RowMatrix(mllib_rows, numRows=n_rows, numCols=n_cols)
+    java_rows = _cache_java_rows(matrix, vectors.sparkSession.sparkContext._jvm)
+    cached = None
+    if java_rows is None:
+        # Without the JVM handle, cache the DataFrame rows instead.
+        cached = mllib_rows.persist(StorageLevel.MEMORY_AND_DISK)
+        matrix = RowMatrix(cached, numRows=n_rows, numCols=n_cols)
     try:
-        matrix = RowMatrix(mllib_rows, numRows=n_rows, numCols=n_cols)
         # ARPACK needs k < n; at k == n (tiny inputs) MLlib's dense solver applies.
         svd = matrix.computeSVD(k_eff, computeU=False, rCond=1e-12)
     finally:
-        mllib_rows.unpersist()
+        if java_rows is not None:
+            java_rows.unpersist(False)
+        if cached is not None:
+            cached.unpersist()
     sigma = np.asarray(svd.s.toArray(), dtype=float)
     v = np.asarray(svd.V.toArray(), dtype=float).reshape(n_cols, -1)
     if sigma.size:

@@ -8,6 +8,8 @@ map-side partial aggregation, so hot words do not concentrate in one task.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -171,6 +173,25 @@ def lemmatize(tokens: DataFrame, lemmas: DataFrame) -> DataFrame:
             .drop("form"))
 
 
+def lemmatize_with(tokens: DataFrame,
+                   make_lemmatizer: Callable[[], Callable[[list[str]], list[str]]]) -> DataFrame:
+    """Attach lemmas from a caller's own lemmatizer instead of the lookup table.
+
+    ``make_lemmatizer`` is called once per task (loading a model is often
+    slow) and returns a function from a list of tokens to their lemmas.
+    Tokens travel to it in Arrow batches; the rows keep their columns.
+    """
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tokens.schema.fields)
+
+    def apply(batches):
+        lemmatizer = make_lemmatizer()
+        for pdf in batches:
+            pdf["lemma"] = lemmatizer(pdf["token"].tolist()) if len(pdf) else []
+            yield pdf
+
+    return tokens.mapInPandas(apply, f"{schema}, lemma string")
+
+
 def document_lemmas_of(corpus: DataFrame, lemmas: DataFrame) -> DataFrame:
     return lemmatize(document_tokens_of(corpus), lemmas).select(
         "file_path", "position", "token", "lemma")

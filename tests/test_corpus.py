@@ -49,3 +49,19 @@ def test_duplicate_documents(spark, table_dir):
            for r in corpus.duplicate_documents(spark, table_dir.folder).collect()}
     assert got == {"/c/a.txt": (2, ["/c/a.txt", "/c/b.txt"]),
                    "/c/e.txt": (2, ["/c/e.txt", "/c/f.txt"])}
+
+
+def test_lemmatize_with_a_callers_lemmatizer(spark, table_dir):
+    table_dir("corpus_files", rows())
+    tokens = corpus.document_tokens_of(spark.read.parquet(f"{table_dir.folder}/corpus_files.parquet"))
+    loads = spark.sparkContext.accumulator(0)
+
+    def make():
+        loads.add(1)
+        return lambda words: [w.lower().rstrip("s") for w in words]
+
+    out = corpus.lemmatize_with(tokens, make)
+    got = {(r.token, r.lemma) for r in out.collect()}
+    assert ("Rain", "rain") in got and ("end", "end") in got
+    assert out.count() == tokens.count()
+    assert 0 < loads.value <= 2 * out.rdd.getNumPartitions()

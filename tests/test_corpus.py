@@ -65,3 +65,23 @@ def test_lemmatize_with_a_callers_lemmatizer(spark, table_dir):
     assert ("Rain", "rain") in got and ("end", "end") in got
     assert out.count() == tokens.count()
     assert 0 < loads.value <= 2 * out.rdd.getNumPartitions()
+
+
+def test_token_frequency_index_and_rarest(spark, table_dir):
+    table_dir("corpus_files", rows())
+    folder = table_dir.folder
+    filtered = corpus.stop_words_removed(spark, folder).collect()
+    freq = {}
+    for r in filtered:
+        for t in r.filtered:
+            freq[t] = freq.get(t, 0) + 1
+    order = sorted(freq, key=lambda t: (-freq[t], t))
+    got = {r.token: (r.frequency, r.token_index)
+           for r in corpus.token_frequency_index(spark, folder).collect()}
+    assert got == {t: (freq[t], i) for i, t in enumerate(order)}
+    rarest = order[-1]
+    want = sorted((r.file_path, i) for r in filtered for i, t in enumerate(r.filtered)
+                  if t == rarest)
+    occ = corpus.rarest_token_occurrences(spark, folder).collect()
+    assert sorted((r.file_path, r.position) for r in occ) == want
+    assert {r.token_index for r in occ} == {len(order) - 1}

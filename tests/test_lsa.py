@@ -147,3 +147,19 @@ def test_fold_in_of_a_fitted_copy(spark, table_dir, small_dir):
     fitted_zero = {r.file_path: r for r in index.document_concepts.collect()}["/c/0.txt"]
     assert np.allclose(folded["/c/3.txt"].us, fitted_zero.us)
     assert np.allclose(folded["/c/4.txt"].us, 0.0) and folded["/c/4.txt"].us_unit is None
+
+
+def test_concept_summaries(fitted):
+    index, _, _ = fitted
+    tc = _frame(index, "term_concepts")
+    dc = _frame(index, "document_concepts")
+    terms = lsa.concept_top_terms_of(index).toPandas()
+    docs = lsa.concept_top_documents_of(index).toPandas()
+    for c in range(min(3, index.rank)):
+        weights = [(round(v[c], 9), t) for t, v in zip(tc.term_id, tc.v)]
+        want = [t for _, t in sorted(weights, key=lambda x: (-x[0], x[1]))[:4]]
+        got = terms[terms.concept == c].sort_values("rank")
+        assert got.term_id.tolist() == want and got["rank"].tolist() == [1, 2, 3, 4]
+        dweights = [(round(u[c], 9), p) for p, u in zip(dc.file_path, dc.u)]
+        dwant = [p for _, p in sorted(dweights, key=lambda x: (-x[0], x[1]))[:4]]
+        assert docs[docs.concept == c].sort_values("rank").file_path.tolist() == dwant

@@ -11,7 +11,7 @@ from latentspark.plans import features
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, returned as a signed integer."""
+    """Plain-Python MurmurHash3 x86 32-bit, returned as a signed integer."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
 
     def rotl(x, r):
@@ -71,7 +71,7 @@ def counts_python(docs):
     return out
 
 
-def test_murmur_reference_values():
+def test_murmur_published_values():
     # Published test vectors of MurmurHash3 x86 32 (seed 0), as signed ints.
     assert murmur3_32(b"", 0) == 0
     assert murmur3_32(b"hello", 0) == 613153351

@@ -45,7 +45,7 @@ ZERO_NORM = 1e-9
 
 @dataclass
 class SemanticIndex:
-    """A fitted index: keyed tables plus the small driver-side factors."""
+    """A fitted index: keyed tables plus the small factors held on the Spark driver."""
     vocabulary: DataFrame         # term_id, term, cf, df, idf
     weights: DataFrame            # file_path, term_id, term, tf, tfidf
     term_concepts: DataFrame      # term_id, term, v, vs, vs_unit

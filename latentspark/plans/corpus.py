@@ -307,3 +307,28 @@ def document_terms(spark, data_dir):
 def unknown_word_counts(spark, data_dir):
     return unknown_word_counts_of(tables.corpus_files(spark, data_dir),
                                   tables.lemma_forms(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# The same results in SQL over a view named corpus_files
+# ---------------------------------------------------------------------------
+
+CORPUS_DOCUMENTS_SQL = r"""
+WITH named AS (
+  SELECT file_path, content, regexp_extract(file_path, '([^/]*)$', 1) AS file_name
+  FROM corpus_files
+)
+SELECT file_path, file_name,
+       CASE WHEN regexp_extract(file_name, '(?s)^(.+)\.[^.]*$', 1) = '' THEN file_name
+            ELSE regexp_extract(file_name, '(?s)^(.+)\.[^.]*$', 1) END AS stem,
+       replace(content, chr(10), ' ') AS text
+FROM named
+"""
+
+DUPLICATE_DOCUMENTS_SQL = """
+SELECT min(file_path) AS keep_path, count(*) AS copies,
+       list_sort(list(file_path)) AS paths, min(size_bytes) AS size_bytes
+FROM corpus_files
+GROUP BY content
+HAVING count(*) >= 2
+"""

@@ -234,3 +234,40 @@ def hashtag_pairs(spark, data_dir):
 
 def post_arrival_quality(spark, data_dir):
     return post_arrival_quality_of(tables.post_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# The same result in SQL over a view named post_lines
+# ---------------------------------------------------------------------------
+
+# A line is a post when it is a JSON object with an integer id and its typed
+# fields (user, user.id, retweet_count) have the declared types.
+HASHTAG_PAIRS_SQL = r"""
+WITH typed AS (
+  SELECT line_no, json,
+         json_valid(json) AS ok_json
+  FROM post_lines
+), valid AS (
+  SELECT line_no,
+         CAST(json_extract(json, '$.id') AS BIGINT) AS post_id,
+         CAST(json_extract(json, '$.user.id') AS BIGINT) AS user_id,
+         json_extract_string(json, '$.text') AS text
+  FROM typed
+  WHERE ok_json
+    AND ltrim(json) LIKE '{%'
+    AND json_type(json) = 'OBJECT'
+    AND json_type(json, '$.id') IN ('BIGINT', 'UBIGINT')
+    AND coalesce(json_type(json, '$.user'), 'NULL') IN ('NULL', 'OBJECT')
+    AND coalesce(json_type(json, '$.user.id'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+    AND coalesce(json_type(json, '$.retweet_count'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+), firsts AS (
+  SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY line_no) = 1
+), tags AS (
+  SELECT DISTINCT post_id, user_id, unnest(regexp_extract_all(text, '#[A-Za-z0-9_]*')) AS tag
+  FROM firsts WHERE text IS NOT NULL
+)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts, count(DISTINCT a.user_id) AS users
+FROM tags a JOIN tags b ON a.post_id = b.post_id AND a.tag < b.tag
+GROUP BY a.tag, b.tag
+HAVING count(*) >= 2
+"""

@@ -117,3 +117,18 @@ def test_hashtag_pairs(spark, table_dir):
     got = {(r.tag_a, r.tag_b): (r.posts, r.users)
            for r in posts.hashtag_pairs(spark, table_dir.folder).collect()}
     assert got == want and want
+
+
+def test_hashtag_pairs_against_sql(spark, table_dir, small_dir):
+    import duckdb
+
+    table_dir("post_lines", table_rows())
+    for folder in (table_dir.folder, small_dir):
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW post_lines AS SELECT * FROM "
+                    f"read_parquet('{folder}/post_lines.parquet/**/*.parquet', union_by_name=true)"
+                    if folder == table_dir.folder else
+                    f"CREATE VIEW post_lines AS SELECT * FROM read_parquet('{folder}/post_lines.parquet')")
+        want = sorted(con.execute(posts.HASHTAG_PAIRS_SQL).fetchall())
+        got = sorted(tuple(r) for r in posts.hashtag_pairs(spark, folder).collect())
+        assert got == want

@@ -240,8 +240,74 @@ def post_arrival_quality(spark, data_dir):
 # The same result in SQL over a view named post_lines
 # ---------------------------------------------------------------------------
 
-# A line is a post when it is a JSON object with an integer id and its typed
-# fields (user, user.id, retweet_count) have the declared types.
+def _zoned_ts_sql(x: str) -> str:
+    """SQL expression: the zoned date string ``x`` as a UTC timestamp, or null."""
+    pat = r"^[A-Za-z]+ ([A-Za-z]{3}) (\d{2}) (\d{2}:\d{2}:\d{2}) (\S+) (\d{4})$"
+
+    def part(i):
+        return f"regexp_extract({x}, '{pat}', {i})"
+
+    zone = part(4)
+    offset = (f"CASE WHEN regexp_matches({zone}, '^[+-]\\d{{4}}$') THEN "
+              f"(CASE WHEN {zone}[1] = '-' THEN -1 ELSE 1 END) * "
+              f"(CAST({zone}[2:3] AS INTEGER) * 60 + CAST({zone}[4:5] AS INTEGER)) "
+              f"WHEN {zone} = 'UTC' THEN 0 WHEN {zone} = 'PST' THEN -480 "
+              f"WHEN {zone} = 'PDT' THEN -420 WHEN {zone} = 'EST' THEN -300 "
+              f"WHEN {zone} = 'EDT' THEN -240 WHEN {zone} = 'CET' THEN 60 "
+              f"WHEN {zone} = 'CEST' THEN 120 END")
+    local = (f"try_strptime({part(2)} || ' ' || {part(1)} || ' ' || {part(5)} || ' ' "
+             f"|| {part(3)}, '%d %b %Y %H:%M:%S')")
+    return (f"CASE WHEN {part(1)} <> '' AND ({offset}) IS NOT NULL "
+            f"THEN {local} - to_minutes({offset}) END")
+
+
+# Valid posts, one row per line, and their first deliveries.  A line is a
+# post when it is a JSON object with an integer id and its typed fields
+# (user, user.id, retweet_count) have the declared types.
+_FIRST_POSTS_SQL = r"""
+WITH valid AS (
+  SELECT line_no,
+         CAST(json_extract(json, '$.id') AS BIGINT) AS post_id,
+         CAST(json_extract(json, '$.user.id') AS BIGINT) AS user_id,
+         json_extract_string(json, '$.user.screen_name') AS screen_name,
+         json_extract_string(json, '$.text') AS text,
+         json_extract_string(json, '$.created_at') AS created_raw
+  FROM post_lines
+  WHERE json_valid(json)
+    AND ltrim(json) LIKE '{%'
+    AND json_type(json) = 'OBJECT'
+    AND json_type(json, '$.id') IN ('BIGINT', 'UBIGINT')
+    AND coalesce(json_type(json, '$.user'), 'NULL') IN ('NULL', 'OBJECT')
+    AND coalesce(json_type(json, '$.user.id'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+    AND coalesce(json_type(json, '$.retweet_count'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+), firsts AS (
+  SELECT *, CREATED_TS AS created_at
+  FROM valid QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY line_no) = 1
+)
+""".replace("CREATED_TS", _zoned_ts_sql("created_raw"))
+
+HASHTAG_TOTALS_SQL = _FIRST_POSTS_SQL + r"""
+, tags AS (
+  SELECT post_id, user_id, created_at, tag, count(*) AS n
+  FROM (SELECT post_id, user_id, created_at,
+               unnest(regexp_extract_all(text, '#[A-Za-z0-9_]*')) AS tag
+        FROM firsts WHERE text IS NOT NULL) t
+  GROUP BY post_id, user_id, created_at, tag
+)
+SELECT tag AS hashtag, sum(n) AS occurrences, count(*) AS posts,
+       count(DISTINCT user_id) AS users, min(created_at) AS first_seen
+FROM tags GROUP BY tag
+"""
+
+USER_POST_COUNTS_SQL = _FIRST_POSTS_SQL + r"""
+, users AS (SELECT * FROM firsts WHERE user_id IS NOT NULL)
+SELECT user_id, arg_max(screen_name, line_no) AS screen_name, count(*) AS posts,
+       min(created_at) AS first_post_at, max(created_at) AS last_post_at,
+       count(*) / (SELECT count(*) FROM users) AS share
+FROM users GROUP BY user_id
+"""
+
+# Hashtag pairs over the same posts.
 HASHTAG_PAIRS_SQL = r"""
 WITH typed AS (
   SELECT line_no, json,

@@ -132,3 +132,22 @@ def test_hashtag_pairs_against_sql(spark, table_dir, small_dir):
         want = sorted(con.execute(posts.HASHTAG_PAIRS_SQL).fetchall())
         got = sorted(tuple(r) for r in posts.hashtag_pairs(spark, folder).collect())
         assert got == want
+
+
+def test_totals_and_user_counts_against_sql(spark, table_dir, small_dir):
+    import duckdb
+
+    table_dir("post_lines", table_rows())
+    for folder in (table_dir.folder, small_dir):
+        con = duckdb.connect()
+        con.execute("SET TimeZone='UTC'")
+        source = (f"{folder}/post_lines.parquet/**/*.parquet" if folder == table_dir.folder
+                  else f"{folder}/post_lines.parquet")
+        con.execute(f"CREATE VIEW post_lines AS SELECT * FROM read_parquet('{source}')")
+        for job, sql in [(posts.hashtag_totals, posts.HASHTAG_TOTALS_SQL),
+                         (posts.user_post_counts, posts.USER_POST_COUNTS_SQL)]:
+            want = sorted((tuple(round(v, 12) if isinstance(v, float) else v for v in r)
+                           for r in con.execute(sql).fetchall()), key=repr)
+            got = sorted((tuple(round(v, 12) if isinstance(v, float) else v for v in r)
+                          for r in job(spark, folder).collect()), key=repr)
+            assert got == want

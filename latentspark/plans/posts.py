@@ -266,12 +266,14 @@ def _zoned_ts_sql(x: str) -> str:
 # (user, user.id, retweet_count) have the declared types.
 _FIRST_POSTS_SQL = r"""
 WITH valid AS (
-  SELECT line_no,
+  SELECT line_no, received_at,
          CAST(json_extract(json, '$.id') AS BIGINT) AS post_id,
          CAST(json_extract(json, '$.user.id') AS BIGINT) AS user_id,
          json_extract_string(json, '$.user.screen_name') AS screen_name,
+         json_extract_string(json, '$.lang') AS lang,
          json_extract_string(json, '$.text') AS text,
-         json_extract_string(json, '$.created_at') AS created_raw
+         json_extract_string(json, '$.created_at') AS created_raw,
+         CAST(json_extract(json, '$.retweet_count') AS BIGINT) AS retweet_count
   FROM post_lines
   WHERE json_valid(json)
     AND ltrim(json) LIKE '{%'
@@ -286,6 +288,12 @@ WITH valid AS (
 )
 """.replace("CREATED_TS", _zoned_ts_sql("created_raw"))
 
+POST_PARSE_SQL = _FIRST_POSTS_SQL + r"""
+SELECT line_no, received_at, post_id, user_id, screen_name, lang, text,
+       CREATED_TS AS created_at, retweet_count
+FROM valid
+""".replace("CREATED_TS", _zoned_ts_sql("created_raw"))
+
 HASHTAG_TOTALS_SQL = _FIRST_POSTS_SQL + r"""
 , tags AS (
   SELECT post_id, user_id, created_at, tag, count(*) AS n

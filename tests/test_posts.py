@@ -134,7 +134,7 @@ def test_hashtag_pairs_against_sql(spark, table_dir, small_dir):
         assert got == want
 
 
-def test_totals_and_user_counts_against_sql(spark, table_dir, small_dir):
+def test_parse_totals_and_user_counts_against_sql(spark, table_dir, small_dir):
     import duckdb
 
     table_dir("post_lines", table_rows())
@@ -144,7 +144,8 @@ def test_totals_and_user_counts_against_sql(spark, table_dir, small_dir):
         source = (f"{folder}/post_lines.parquet/**/*.parquet" if folder == table_dir.folder
                   else f"{folder}/post_lines.parquet")
         con.execute(f"CREATE VIEW post_lines AS SELECT * FROM read_parquet('{source}')")
-        for job, sql in [(posts.hashtag_totals, posts.HASHTAG_TOTALS_SQL),
+        for job, sql in [(posts.post_parse, posts.POST_PARSE_SQL),
+                         (posts.hashtag_totals, posts.HASHTAG_TOTALS_SQL),
                          (posts.user_post_counts, posts.USER_POST_COUNTS_SQL)]:
             want = sorted((tuple(round(v, 12) if isinstance(v, float) else v for v in r)
                            for r in con.execute(sql).fetchall()), key=repr)

@@ -147,8 +147,17 @@ def test_parse_totals_and_user_counts_against_sql(spark, table_dir, small_dir):
         for job, sql in [(posts.post_parse, posts.POST_PARSE_SQL),
                          (posts.hashtag_totals, posts.HASHTAG_TOTALS_SQL),
                          (posts.user_post_counts, posts.USER_POST_COUNTS_SQL)]:
-            want = sorted((tuple(round(v, 12) if isinstance(v, float) else v for v in r)
-                           for r in con.execute(sql).fetchall()), key=repr)
-            got = sorted((tuple(round(v, 12) if isinstance(v, float) else v for v in r)
-                          for r in job(spark, folder).collect()), key=repr)
+            want = sorted((tuple(_plain(v) for v in r) for r in con.execute(sql).fetchall()),
+                          key=repr)
+            got = sorted((tuple(_plain(v) for v in r) for r in job(spark, folder).collect()),
+                         key=repr)
             assert got == want
+
+
+def _plain(v):
+    """Floats rounded and instants as naive UTC values, for comparing engines."""
+    if isinstance(v, float):
+        return round(v, 12)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(UTC).replace(tzinfo=None)
+    return v

@@ -289,8 +289,8 @@ WITH valid AS (
 """.replace("CREATED_TS", _zoned_ts_sql("created_raw"))
 
 POST_PARSE_SQL = _FIRST_POSTS_SQL + r"""
-SELECT line_no, received_at, post_id, user_id, screen_name, lang, text,
-       CREATED_TS AS created_at, retweet_count
+SELECT line_no, timezone('UTC', received_at) AS received_at, post_id, user_id,
+       screen_name, lang, text, CREATED_TS AS created_at, retweet_count
 FROM valid
 """.replace("CREATED_TS", _zoned_ts_sql("created_raw"))
 

@@ -332,3 +332,36 @@ FROM corpus_files
 GROUP BY content
 HAVING count(*) >= 2
 """
+
+CORPUS_LINES_SQL = r"""
+WITH bodies AS (
+  SELECT file_path, string_split(regexp_replace(content, '\n$', ''), chr(10)) AS lines
+  FROM corpus_files WHERE content <> ''
+)
+SELECT file_path, CAST(generate_subscripts(lines, 1) AS INTEGER) AS line_no,
+       unnest(lines) AS line
+FROM bodies
+"""
+
+# Characters trimmed from the end of a line before it is split into words:
+# the Unicode white space characters and the separators U+001C to U+001F.
+_TRAILING_SPACE_CHARS = " || ".join(
+    f"chr({c})" for c in [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                          0x2028, 0x2029, 0x202F, 0x205F, 0x3000, *range(0x1C, 0x20)])
+
+CORPUS_LINE_WORDS_SQL = f"""
+WITH lines AS ({CORPUS_LINES_SQL}),
+split AS (
+  SELECT file_path, line_no, string_split(rtrim(line, {_TRAILING_SPACE_CHARS}), ' ') AS words
+  FROM lines
+)
+SELECT file_path, line_no, CAST(generate_subscripts(words, 1) - 1 AS INTEGER) AS word_no,
+       unnest(words) AS word
+FROM split
+"""
+
+LINE_WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS occurrences, count(DISTINCT file_path) AS files
+FROM ({CORPUS_LINE_WORDS_SQL}) w
+GROUP BY word
+"""

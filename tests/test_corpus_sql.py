@@ -11,10 +11,14 @@ from latentspark.plans import corpus
 from test_corpus import rows
 
 EXTRA = [("/c/.profile", "x\r\ny", 4), ("/c/archive.tar.gz", "Ünï\n", 7),
-         ("/c/_under", "a", 1), ("/d/b.txt", "Rain rain, rain\nthe  end\n", 25)]
+         ("/c/_under", "a", 1), ("/d/b.txt", "Rain rain, rain\nthe  end\n", 25),
+         ("/c/ws.txt", "wide\u3000\nnbsp\xa0 x\x1f\n\n  \nlast", 20)]
 
 CASES = [(corpus.corpus_documents, corpus.CORPUS_DOCUMENTS_SQL),
-         (corpus.duplicate_documents, corpus.DUPLICATE_DOCUMENTS_SQL)]
+         (corpus.duplicate_documents, corpus.DUPLICATE_DOCUMENTS_SQL),
+         (corpus.corpus_lines, corpus.CORPUS_LINES_SQL),
+         (corpus.corpus_line_words, corpus.CORPUS_LINE_WORDS_SQL),
+         (corpus.line_word_counts, corpus.LINE_WORD_COUNTS_SQL)]
 
 
 def _duck(folder, sql):

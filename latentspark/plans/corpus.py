@@ -365,3 +365,15 @@ SELECT word, count(*) AS occurrences, count(DISTINCT file_path) AS files
 FROM ({CORPUS_LINE_WORDS_SQL}) w
 GROUP BY word
 """
+
+WHITESPACE_TOKENS_SQL = r"""
+WITH bodies AS (
+  SELECT file_path,
+         regexp_replace(lower(replace(content, chr(10), ' ')), '[ \t\n\x0B\f\r]+$', '') AS body
+  FROM corpus_files
+)
+SELECT file_path,
+       CASE WHEN body = '' THEN CAST([] AS VARCHAR[])
+            ELSE regexp_split_to_array(body, '[ \t\n\x0B\f\r]') END AS tokens
+FROM bodies
+"""

@@ -18,7 +18,8 @@ CASES = [(corpus.corpus_documents, corpus.CORPUS_DOCUMENTS_SQL),
          (corpus.duplicate_documents, corpus.DUPLICATE_DOCUMENTS_SQL),
          (corpus.corpus_lines, corpus.CORPUS_LINES_SQL),
          (corpus.corpus_line_words, corpus.CORPUS_LINE_WORDS_SQL),
-         (corpus.line_word_counts, corpus.LINE_WORD_COUNTS_SQL)]
+         (corpus.line_word_counts, corpus.LINE_WORD_COUNTS_SQL),
+         (corpus.whitespace_tokens, corpus.WHITESPACE_TOKENS_SQL)]
 
 
 def _duck(folder, sql):

@@ -77,7 +77,7 @@ def _term_factor_frame(spark, vocab_pdf: pd.DataFrame, svd: TruncatedSVD) -> Dat
     vs = v * svd.sigma[None, :]
     norms = np.sqrt((vs ** 2).sum(axis=1)) if vs.size else np.zeros(len(vocab_pdf))
     limit = ZERO_NORM * (norms.max() if norms.size else 0.0)
-    unit = [list(row / n) if n > limit and n > 0 else None for row, n in zip(vs, norms)]
+    unit = [(row / n).tolist() if n > limit and n > 0 else None for row, n in zip(vs, norms)]
     pdf = pd.DataFrame({
         "term_id": vocab_pdf["term_id"].astype(np.int32),
         "term": vocab_pdf["term"],

@@ -2,7 +2,7 @@
 
 The vocabulary files split a text into words before any merge, and a word's
 ids do not depend on its neighbours.  So each worker process splits texts
-itself and asks the library only for words that it has not met lately.  Texts
+itself and asks the library's model only for words that it has not met lately.  Texts
 that hold a special token's string, or characters on whose class Unicode
 versions disagree, go to the library whole, as do all texts under a file whose
 word rule is not one of the two known here.
@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 150_000
+CACHED_STRINGS = 250_000
 LONGEST_CACHED = 48
 
 # Words as byte-level files cut them: a leading space belongs to the word.
@@ -26,34 +26,39 @@ SPACED_WORDS = re.compile(
     r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 # Words as word-end files cut them: lower case, white space dropped, single digits.
 BARE_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+WIDE_SPACE = re.compile(r"\s\s|^\s|\s\Z")
 # Characters that Python and the library class alike and that normalization keeps.
 PLAIN = re.compile(r"[\x00-\x1b\x20-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-įı-ɏ"
                    r"‐-‧‰-⁞€]*")
 
+# Byte-level vocabularies write a printable byte as itself, the others as U+0100 onwards.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_SYMBOLS = {b: 0x100 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+
 
 def default_tokenizer(name: str) -> str:
     """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class _Words(dict):
-    """Ids of words as little-endian bytes, in two generations so it stays bounded."""
+class _Memory(dict):
+    """Results of ``make`` by string, in two generations so that it stays bounded."""
 
-    def __init__(self, library: Tokenizer):
+    def __init__(self, make):
         super().__init__()
-        self.library = library
+        self.make = make
         self.older: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
+    def __missing__(self, key: str) -> bytes:
+        ids = self.older.get(key)
         if ids is None:
-            ids = id_bytes(self.library.encode(word, add_special_tokens=False).ids)
-            if len(word) > LONGEST_CACHED:
+            ids = self.make(key)
+            if len(key) > LONGEST_CACHED:
                 return ids
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= CACHED_STRINGS:
             self.older = dict(self)
             self.clear()
-        self[word] = ids
+        self[key] = ids
         return ids
 
 
@@ -69,8 +74,17 @@ class TokenEncoder:
             spec = json.load(f)
         self.library = Tokenizer.from_file(path)
         self.specials = [t["content"] for t in spec["added_tokens"]]
-        self.words = _Words(self.library)
         self.split, self.lower = _word_rule(spec)
+        self.words = _Memory(self._word_ids)
+        # Between single spaces lie a word and its punctuation, which also recur.
+        self.spans = _Memory(self._split_ids if self.lower else lambda s: self._split_ids(" " + s))
+
+    def _word_ids(self, word: str) -> bytes:
+        symbols = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        return id_bytes([t.id for t in self.library.model.tokenize(symbols)])
+
+    def _split_ids(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, self.split(text)))
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers, no token added."""
@@ -78,8 +92,11 @@ class TokenEncoder:
                 or not PLAIN.fullmatch(text)):
             return id_bytes(self.library.encode(text, add_special_tokens=False).ids)
         if self.lower:
-            text = text.lower()
-        return b"".join(map(self.words.__getitem__, self.split(text)))
+            return b"".join(map(self.spans.__getitem__, text.lower().split()))
+        if WIDE_SPACE.search(text):  # a run of spaces is cut with sight of what follows it
+            return self._split_ids(text)
+        first, *rest = text.split(" ")
+        return self._split_ids(first) + b"".join(map(self.spans.__getitem__, rest))
 
 
 def _word_rule(spec: dict):

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latentspark.llm.credentials import secret_spans
+from latentspark.llm.decontamination import contaminated_documents
+from latentspark.llm.embedding_duplicates import vector_links
+from latentspark.llm.near_duplicates import duplicate_classes
 from latentspark.llm.packing import pack_documents
+from latentspark.llm.surrogates import surrogate_column
 from latentspark.llm.token_counts import token_counts
 from latentspark.llm.token_shards import token_file_rows
+from latentspark.llm.toxicity import toxic_documents
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +32,36 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     return token_counts(_documents(spark, data_dir))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return duplicate_classes(_documents(spark, data_dir)).drop("text_hash")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item that a document holds, also with other numbers or names."""
+    return contaminated_documents(_documents(spark, data_dir),
+                                  spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def documents_without_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, with surrogates for personal data."""
+    docs = _documents(spark, data_dir)
+    return docs.withColumn("text", surrogate_column("text", "latentspark"))
+
+
+def toxic_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected severity grade of every document."""
+    return toxic_documents(_documents(spark, data_dir),
+                           spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of vectors with a cosine of 0.98 or more."""
+    return vector_links(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of passwords, keys and random strings in every document."""
+    return secret_spans(_documents(spark, data_dir))

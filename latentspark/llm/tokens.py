@@ -41,7 +41,7 @@ def default_tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class _Memory(dict):
+class BoundedMemory(dict):
     """Results of ``make`` by string, in two generations so that it stays bounded."""
 
     def __init__(self, make):
@@ -75,9 +75,9 @@ class TokenEncoder:
         self.library = Tokenizer.from_file(path)
         self.specials = [t["content"] for t in spec["added_tokens"]]
         self.split, self.lower = _word_rule(spec)
-        self.words = _Memory(self._word_ids)
+        self.words = BoundedMemory(self._word_ids)
         # Between single spaces lie a word and its punctuation, which also recur.
-        self.spans = _Memory(self._split_ids if self.lower else lambda s: self._split_ids(" " + s))
+        self.spans = BoundedMemory(self._split_ids if self.lower else lambda s: self._split_ids(" " + s))
 
     def _word_ids(self, word: str) -> bytes:
         symbols = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)

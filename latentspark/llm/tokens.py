@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_STRINGS = 250_000
+CACHED_WORDS, CACHED_SPANS = 250_000, 80_000
 LONGEST_CACHED = 48
 
 # Words as byte-level files cut them: a leading space belongs to the word.
@@ -44,9 +44,9 @@ def default_tokenizer(name: str) -> str:
 class BoundedMemory(dict):
     """Results of ``make`` by string, in two generations so that it stays bounded."""
 
-    def __init__(self, make):
+    def __init__(self, make, limit: int):
         super().__init__()
-        self.make = make
+        self.make, self.limit = make, limit
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
@@ -55,7 +55,7 @@ class BoundedMemory(dict):
             ids = self.make(key)
             if len(key) > LONGEST_CACHED:
                 return ids
-        if len(self) >= CACHED_STRINGS:
+        if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
         self[key] = ids
@@ -75,9 +75,10 @@ class TokenEncoder:
         self.library = Tokenizer.from_file(path)
         self.specials = [t["content"] for t in spec["added_tokens"]]
         self.split, self.lower = _word_rule(spec)
-        self.words = BoundedMemory(self._word_ids)
+        self.words = BoundedMemory(self._word_ids, CACHED_WORDS)
         # Between single spaces lie a word and its punctuation, which also recur.
-        self.spans = BoundedMemory(self._split_ids if self.lower else lambda s: self._split_ids(" " + s))
+        self.spans = BoundedMemory(
+            self._split_ids if self.lower else lambda s: self._split_ids(" " + s), CACHED_SPANS)
 
     def _word_ids(self, word: str) -> bytes:
         symbols = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)

@@ -17,7 +17,7 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:['’-][\p{L}\p{N}]+)*"
 # A possessive ending cut from a token ("river's" -> "river").
 POSSESSIVE_PATTERN = r"['’]s$"
 # An index term: three or more letters and nothing else.
-TERM_PATTERN = r"^\p{L}{3,}$"
+TERM_PATTERN = r"^\p{L}{3,}\z"
 # Runs of three or more letters, the plain tokenizer of the shared documents.
 LETTER_RUN_PATTERN = r"\p{L}{3,}"
 # White space a line may end with (Unicode aware, plus ASCII separators).
@@ -55,7 +55,7 @@ def split_lines(content: Column) -> Column:
 
     Empty content gives an empty array.
     """
-    body = F.regexp_replace(content, r"\n$", "")
+    body = F.regexp_replace(content, r"\n\z", "")
     return F.when(content == "", F.array().cast("array<string>")).otherwise(
         F.split(body, "\n", -1))
 

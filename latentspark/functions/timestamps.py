@@ -22,12 +22,12 @@ ZONE_OFFSETS = {
     "CEST": "+02:00",
 }
 
-ZONED_PATTERN = r"^[A-Za-z]+ ([A-Za-z]{3}) (\d{2}) (\d{2}:\d{2}:\d{2}) (\S+) (\d{4})$"
+ZONED_PATTERN = r"^[A-Za-z]+ ([A-Za-z]{3}) (\d{2}) (\d{2}:\d{2}:\d{2}) (\S+) (\d{4})\z"
 
 
 def zone_offset(zone: Column) -> Column:
     """'+HH:MM' for a numeric or known named zone, else null."""
-    numeric = F.when(zone.rlike(r"^[+-]\d{4}$"),
+    numeric = F.when(zone.rlike(r"^[+-]\d{4}\z"),
                      F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
     named = None
     for name, offset in ZONE_OFFSETS.items():

@@ -18,16 +18,23 @@ from typing import Callable
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from latentspark.session import ensure_checkpoint_dir
+
 PART = "_part"
 
 
 def range_sorted(df: DataFrame, key: list[str], order: list[str],
                  partitions: int | None = None) -> DataFrame:
-    """Rows range-partitioned and sorted by (key, order), tagged with their partition."""
+    """Rows range-partitioned and sorted by (key, order), tagged with their partition.
+
+    The rows are checkpointed: Spark samples the range boundaries anew in each
+    job, and a summary must describe the very partitions that are scanned later.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [*key, *order]
     return (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-            .withColumn(PART, F.spark_partition_id()))
+            .withColumn(PART, F.spark_partition_id()).checkpoint())
 
 
 def partition_summaries(sorted_df: DataFrame, summarize: Callable[[pd.DataFrame], dict],

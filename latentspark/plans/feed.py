@@ -79,7 +79,10 @@ ENVELOPE_SCHEMA = T.StructType([
     _s("_corrupt"),
 ])
 # A document whose root element is the envelope (after an optional prolog).
+MISSING_KEY = -(1 << 62)
 ROOT_PATTERN = r"(?s)^\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*)*<env:ContentEnvelope[\s/>]"
+# Only comments may follow the root element.
+END_PATTERN = r"(?s)(</env:ContentEnvelope\s*>|/>)\s*(<!--((?!-->).)*-->\s*)*\z"
 FEED_TIME_FORMAT = "yyyyMMdd'T'HH:mm:ssXXX"
 
 
@@ -122,7 +125,8 @@ def child_action(action: Column) -> Column:
 def _parsed(envelopes: DataFrame) -> DataFrame:
     doc = F.from_xml("xml", ENVELOPE_SCHEMA, {"mode": "PERMISSIVE",
                                               "columnNameOfCorruptRecord": "_corrupt"})
-    ok = (F.col("xml").rlike(ROOT_PATTERN) & F.col("e").isNotNull()
+    ok = (F.col("xml").rlike(ROOT_PATTERN) & F.col("xml").rlike(END_PATTERN)
+          & F.col("e").isNotNull()
           & F.col("e._corrupt").isNull())
     return (envelopes.select("file_path", "received_at", "xml", doc.alias("e"))
             .withColumn("parsed", F.coalesce(ok, F.lit(False))))
@@ -294,10 +298,8 @@ def merge_state(state: DataFrame | None, parents: DataFrame) -> DataFrame:
 
 def current_auditors_of(current: DataFrame, children: DataFrame) -> DataFrame:
     keys = current.select(F.col("last_file_path").alias("file_path"),
-                          F.col("last_item_index").alias("item_index"),
-                          F.col("Source_organizationId").alias("organizationId"),
-                          F.col("Source_sourceId").alias("sourceId"))
-    return children.join(keys, ["file_path", "item_index", "organizationId", "sourceId"]).select(
+                          F.col("last_item_index").alias("item_index"))
+    return children.join(keys, ["file_path", "item_index"]).select(
         "organizationId", "sourceId", "auditorId", *AUDITOR_FIELDS)
 
 
@@ -426,13 +428,14 @@ def source_history_of(parents: DataFrame) -> DataFrame:
     key = ["Source_organizationId", "Source_sourceId"]
     items = (parents.where(F.col("envelope_time").isNotNull())
              .dropDuplicates(["file_path", "item_index"]))
+    # The scans compare keys as integers; a missing id is a key of its own.
     flagged = items.select(
-        *key, *ORDER_FIELDS, (F.col("FFAction") == "I" + END).alias("is_insert"),
+        *[F.coalesce(k, F.lit(MISSING_KEY)).alias(k) for k in key], *ORDER_FIELDS, (F.col("FFAction") == "I" + END).alias("is_insert"),
         F.to_json(F.struct(*STATE_FIELDS, "DataPartition")).alias("vals"))
     versions = _number_versions(_history_events(flagged, key), key)
     values = items.select("file_path", "item_index", *STATE_FIELDS, "DataPartition")
     return versions.join(values, ["file_path", "item_index"]).select(
-        *key, "version_no", "valid_from", "valid_to", "file_path", "item_index",
+        *[F.nullif(k, F.lit(MISSING_KEY)).alias(k) for k in key], "version_no", "valid_from", "valid_to", "file_path", "item_index",
         *STATE_FIELDS, "DataPartition")
 
 

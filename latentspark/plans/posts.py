@@ -28,8 +28,9 @@ POST_COLUMNS = ["line_no", "received_at", "post_id", "user_id", "screen_name", "
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    doc = F.from_json("json", POST_SCHEMA, {"mode": "PERMISSIVE",
-                                            "columnNameOfCorruptRecord": "_corrupt"})
+    doc = F.from_json("json", POST_SCHEMA, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return lines.select("line_no", "received_at", "json", doc.alias("p"))
 
 

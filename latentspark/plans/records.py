@@ -106,9 +106,9 @@ def delimited_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Key: a quoted run up to the next quote, or text up to the first space/tab.
-_KEY = r'^(?:"([^"]*)"|([^ \t]*))'
+_KEY = r'(?s)^(?:"([^"]*)"|([^ \t]*))'
 # The separator run after the key, then the payload.
-_KEY_AND_PAYLOAD = _KEY + r'[ \t]*(.*)$'
+_KEY_AND_PAYLOAD = _KEY + r'[ \t]*(.*)\z'
 
 
 def split_key_payload(lines: DataFrame) -> DataFrame:
@@ -119,8 +119,8 @@ def split_key_payload(lines: DataFrame) -> DataFrame:
     rest = F.regexp_replace(F.regexp_extract(line, _KEY_AND_PAYLOAD, 3),
                             r"^[ \t]+|[ \t]+$", "")
     payload = F.when(rest != "", rest)
-    record_id = F.when(payload.rlike(r'\bid:"[^"]*"'),
-                       F.regexp_extract(payload, r'\bid:"([^"]*)"', 1))
+    record_id = F.when(payload.rlike(r'\bid:\s*"[^"]*"'),
+                       F.regexp_extract(payload, r'\bid:\s*"([^"]*)"', 1))
     num_text = F.regexp_extract(payload, r"\bnum:\s*([+-]?\d+)", 1)
     num = F.when(num_text != "", num_text.try_cast("long"))
     return (lines.where(F.regexp_replace(line, r"[ \t]", "") != "")

@@ -46,7 +46,7 @@ def _code(part: str) -> int:
 # Codes of what stands between white space, as bytes.
 _span_codes = BoundedMemory(
     lambda span: np.array([_code(p) for p in PARTS.findall(span)], dtype=np.uint64).tobytes(),
-    limit=40_000)
+    limit=40_000, use="templates")
 
 
 def template(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -38,7 +38,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 _span_hashes = BoundedMemory(lambda span: np.array(
     [xxhash.xxh64_intdigest(w) for w in WORD.findall(span)], dtype=np.uint64).tobytes(),
-    limit=40_000)
+    limit=40_000, use="shingles")
 
 
 def shingle_set(text: str) -> np.ndarray:

@@ -42,14 +42,28 @@ def default_tokenizer(name: str) -> str:
 
 
 class BoundedMemory(dict):
-    """Results of ``make`` by string, in two generations so that it stays bounded."""
+    """Results of ``make`` by string, in two generations so that it stays bounded.
 
-    def __init__(self, make, limit: int):
+    Worker processes outlive their tasks, so one ``use`` at a time has memories:
+    the first new string of another use empties those of the one before.
+    """
+
+    known: list[BoundedMemory] = []
+    in_use = ""
+
+    def __init__(self, make, limit: int, use: str):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.use = make, limit, use
+        BoundedMemory.known.append(self)
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
+        if BoundedMemory.in_use != self.use:
+            for memory in BoundedMemory.known:
+                if memory.use != self.use:
+                    memory.clear()
+                    memory.older = {}
+            BoundedMemory.in_use = self.use
         ids = self.older.get(key)
         if ids is None:
             ids = self.make(key)
@@ -75,10 +89,11 @@ class TokenEncoder:
         self.library = Tokenizer.from_file(path)
         self.specials = [t["content"] for t in spec["added_tokens"]]
         self.split, self.lower = _word_rule(spec)
-        self.words = BoundedMemory(self._word_ids, CACHED_WORDS)
+        self.words = BoundedMemory(self._word_ids, CACHED_WORDS, "tokens")
         # Between single spaces lie a word and its punctuation, which also recur.
         self.spans = BoundedMemory(
-            self._split_ids if self.lower else lambda s: self._split_ids(" " + s), CACHED_SPANS)
+            self._split_ids if self.lower else lambda s: self._split_ids(" " + s),
+            CACHED_SPANS, "tokens")
 
     def _word_ids(self, word: str) -> bytes:
         symbols = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)

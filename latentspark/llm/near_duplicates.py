@@ -5,7 +5,9 @@ an element of its own, weighted by inverse document frequency.  Two documents'
 samples agree with a probability equal to their weighted Jaccard similarity.
 Bands of samples put likely pairs into one bucket; within a bucket, leaders are
 compared with the other members, never all with all, and only a similarity of
-at least ``SIMILARITY`` links.
+at least ``SIMILARITY`` links.  Where a bucket stays in several classes, what each
+document has for itself bounds its similarity with any other, and only pairs
+that can still reach the threshold are compared.
 
 Document frequencies are kept in a fixed number of hashed counters.  They tell
 common passages from the rest at any corpus size, since both a passage's count
@@ -142,20 +144,24 @@ class WeightedSampler:
         return out.view(np.uint32)
 
 
+def _blocks(nodes: pd.Series, shingles: pd.Series) -> Iterator[tuple[np.ndarray, list]]:
+    """(nodes, sets) of a batch in runs of about ``BLOCK`` shingles, or one longer set."""
+    nodes, begin, size, part = nodes.to_numpy(), 0, 0, []
+    for end, packed in enumerate(shingles, 1):
+        part.append(np.frombuffer(packed, dtype=np.uint32))
+        size += len(part[-1])
+        if size >= BLOCK or end == len(nodes):
+            yield nodes[begin:end], part
+            begin, size, part = end, 0, []
+
+
 def buckets(prints: DataFrame, weights: np.ndarray) -> DataFrame:
     """(bucket, node): the content of each text with shingles, in each of its bands."""
 
     def band(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sampler = WeightedSampler(weights)
         for batch in batches:
-            sets = [np.frombuffer(s, dtype=np.uint32) for s in batch["shingles"]]
-            begin = 0
-            while begin < len(sets):
-                end, size = begin, 0
-                while end < len(sets) and size < BLOCK:
-                    size += len(sets[end])
-                    end += 1
-                part = sets[begin:end]
+            for node, part in _blocks(batch["content"], batch["shingles"]):
                 starts = np.cumsum([0] + [len(s) for s in part[:-1]])
                 found = sampler.samples(np.concatenate(part), starts).astype(np.uint64)
                 found = found.reshape(len(part), BANDS, BAND_SAMPLES)
@@ -163,10 +169,8 @@ def buckets(prints: DataFrame, weights: np.ndarray) -> DataFrame:
                 for k in range(BAND_SAMPLES):
                     keys = (keys ^ found[:, :, k]) * MIX
                     keys ^= keys >> np.uint64(31)
-                node = batch["content"].to_numpy()[begin:end]
                 yield pd.DataFrame({"bucket": keys.ravel().view(np.int64),
                                     "node": np.repeat(node, BANDS)})
-                begin = end
 
     return (prints.where(F.length("shingles") > 0).select("content", "shingles")
             .mapInPandas(band, "bucket long, node long"))
@@ -192,6 +196,40 @@ def similar(pairs: DataFrame, sets: DataFrame, weights: np.ndarray, least: float
             .where(jaccard("a_set", "b_set") >= least).select("a", "b"))
 
 
+def shared_weights(sets: DataFrame, weights: np.ndarray) -> DataFrame:
+    """(node, total, shared): a set's weight, and that of its shingles which other sets hold.
+
+    Two sets can't have more in common than either one's ``shared``.
+    """
+
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, part in _blocks(batch["node"], batch["shingles"]):
+                found = np.concatenate(part)
+                yield pd.DataFrame({
+                    "node": np.repeat(node, [len(s) for s in part]), "shingle": found.astype(np.int64),
+                    "weight": weights[found >> np.uint32(32 - COUNTER_BITS)].astype(np.float64)})
+
+    rows = sets.select("node", "shingles").mapInPandas(
+        explode, "node long, shingle long, weight double")
+    own = (rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"),
+                                       F.min("weight").alias("weight"))
+           .where("n = 1").groupBy("node").agg(F.sum("weight").alias("own")))
+    return (rows.groupBy("node").agg(F.sum("weight").alias("total")).join(own, "node", "left")
+            .select("node", "total", (F.col("total") - F.coalesce("own", F.lit(0.0))).alias("shared")))
+
+
+def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with ``component`` and the bucket's size."""
+    labelled = (members.drop("size", "component").join(classes, "node", "left")
+                .withColumn("component", F.coalesce("component", "node")))
+    mixed = (labelled.groupBy("bucket")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                  F.count("*").alias("size"))
+             .where("low <> high").select("bucket", "size"))
+    return labelled.join(mixed, "bucket")
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, text_hash, class_id, kept) for each row of (doc_id, text).
 
@@ -200,6 +238,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     beside one that has an id.
     """
     spark = docs.sparkSession
+    least = similarity - 1e-6  # sums in another order may differ in their last digits
     ensure_checkpoint_dir(spark)
     path = work_dir(spark, "fingerprints")
     fingerprints(docs).write.parquet(f"{path}/prints")
@@ -221,26 +260,27 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     classes = connected_components(links)
     leaders = FIRST_LEADERS
     # A bucket of several classes gets more leaders, until all its members have been one.
-    open_members = members.where("size > 2")
+    open_members = _in_mixed_buckets(members.where("size > 2"), classes).checkpoint()
+    shares = shared_weights(sets.join(open_members.select("node").distinct(), "node"), weights)
+    open_members = (open_members.join(shares, "node")
+                    .where(F.col("shared") >= least * F.col("total")))
     while True:
-        labelled = (open_members.join(classes, "node", "left")
-                    .withColumn("component", F.coalesce("component", "node")))
-        mixed = (labelled.groupBy("bucket")
-                 .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low <> high").select("bucket"))
-        labelled = labelled.join(mixed, "bucket", "left_semi").checkpoint()
+        labelled = _in_mixed_buckets(open_members, classes).checkpoint()
         if labelled.isEmpty():
             break
         chosen = labelled.where(
-            F.pmod(F.xxhash64("bucket", "node"), F.col("size")) < leaders).union(
-            labelled.where(F.col("size") <= leaders)).select(
-            "bucket", F.col("node").alias("leader"), F.col("component").alias("its")).distinct()
-        pairs = (labelled.join(chosen, "bucket").where("component <> its")
-                 .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")))
+            (F.col("size") <= leaders)
+            | (F.pmod(F.xxhash64("bucket", "node"), F.col("size")) < leaders)).select(
+            "bucket", *(F.col(c).alias(f"its_{c}") for c in ("node", "component", "total", "shared")))
+        most = F.least("shared", "its_shared")
+        pairs = (labelled.join(chosen, "bucket").where(
+            (F.col("component") != F.col("its_component"))
+            & (most >= least * (F.col("total") + F.col("its_total") - most)))
+            .select(F.least("node", "its_node").alias("a"), F.greatest("node", "its_node").alias("b")))
         new = similar(pairs.distinct(), sets, weights, similarity)
         links = links.union(new).checkpoint()
         classes = connected_components(links)
-        open_members = labelled.where(F.col("size") > leaders).select(members.columns)
+        open_members = labelled.where(F.col("size") > leaders)
         leaders *= MORE_LEADERS
 
     rows = prints.select("doc_id", "text_hash", "content")

@@ -22,22 +22,13 @@ from latentspark.operators.broadcast import broadcast_if_small
 from latentspark.operators.ranking import top_k_per_group
 
 SCORE_DECIMALS = 9
+VISITED_SHARE = 0.4  # of all lists, at every table size; more lists give more recall
 
 
 def default_lists(n_items: int) -> int:
     return max(1, int(round(math.sqrt(max(n_items, 1)))))
 
 
-def default_probes(lists: int, n_items: int, k: int) -> int:
-    """Lists visited per query: a third of them, at least three.
-
-    Small tables visit enough lists to see about 20 k candidates, so the
-    search only trades recall for speed where there is speed to gain.
-    """
-    share = max(1.0 / 3.0, min(1.0, 20.0 * k / max(n_items, 1)))
-    return min(lists, max(3, int(math.ceil(lists * share))))
-
-
 def ivf_top_k(queries: DataFrame, query_key: str, query_vec: str,
               items: DataFrame, item_key: str, item_vec: str, k: int,
               n_items: int | None = None, lists: int | None = None,
@@ -49,7 +40,7 @@ def ivf_top_k(queries: DataFrame, query_key: str, query_vec: str,
     """
     n_items = items.count() if n_items is None else n_items
     lists = default_lists(n_items) if lists is None else lists
-    probes = default_probes(lists, n_items, k) if probes is None else min(probes, lists)
+    probes = math.ceil(lists * VISITED_SHARE) if probes is None else min(probes, lists)
 
     points = items.select(item_key, item_vec, array_to_vector(item_vec).alias("_x"))
     model = KMeans(k=lists, featuresCol="_x", predictionCol="_list", seed=seed,

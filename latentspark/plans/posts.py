@@ -151,6 +151,19 @@ def hashtag_pairs_of(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     return grouped.where(F.col("posts") >= min_posts)
 
 
+def hashtag_daily_trend_of(posts: DataFrame) -> DataFrame:
+    """Hashtags by UTC day of first deliveries, with the mean of the last seven days.
+
+    Days without the hashtag count as 0 in the mean and give no row.
+    """
+    firsts = first_deliveries(posts, TAG_FIELDS).where(F.col("created_at").isNotNull())
+    daily = (post_hashtags(firsts).groupBy(utc_date(F.col("created_at")).alias("day"), "hashtag")
+             .agg(F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("posts")))
+    # A hashtag has at most one row a day here, so its window stays small.
+    week = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    return daily.withColumn("mean_7d", F.sum("occurrences").over(week) / F.lit(7.0))
+
+
 def post_arrival_quality_of(lines: DataFrame, late_seconds: int = 3600) -> DataFrame:
     """Per arrival day: lines, invalid, redelivered, late, untimed, max lag."""
     parsed = _parsed(lines).select(
@@ -217,6 +230,10 @@ def hashtag_totals(spark, data_dir):
     return hashtag_totals_of(post_parse(spark, data_dir))
 
 
+def hashtag_daily_trend(spark, data_dir):
+    return hashtag_daily_trend_of(post_parse(spark, data_dir))
+
+
 def user_post_counts(spark, data_dir):
     return user_post_counts_of(post_parse(spark, data_dir))
 

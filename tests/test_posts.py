@@ -161,3 +161,18 @@ def _plain(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(UTC).replace(tzinfo=None)
     return v
+
+
+def test_daily_trend_counts_missing_days_as_zero(spark, table_dir):
+    lines = [  # made up for the test
+        post(1, 1, "#a #a #b", created="Wed May 01 23:30:00 +0000 2024"),
+        post(2, 1, "#a", created="Wed May 01 23:30:00 -0100 2024"),   # 2 May in UTC
+        post(3, 2, "#a #a #a", created="Wed May 08 10:00:00 +0000 2024"),
+        post(3, 2, "#a #late", created="Wed May 08 10:00:00 +0000 2024"),
+        post(4, 2, "#a", created="no date"),
+    ]
+    table_dir("post_lines", [(i + 1, T0, s) for i, s in enumerate(lines)])
+    got = {(r.day.isoformat(), r.hashtag): (r.occurrences, r.posts, round(r.mean_7d * 7, 9))
+           for r in posts.hashtag_daily_trend(spark, table_dir.folder).collect()}
+    assert got == {("2024-05-01", "#a"): (2, 1, 2), ("2024-05-01", "#b"): (1, 1, 1),
+                   ("2024-05-02", "#a"): (1, 1, 3), ("2024-05-08", "#a"): (3, 1, 4)}

@@ -139,17 +139,15 @@ def rarest_token_occurrences_of(filtered: DataFrame) -> DataFrame:
         "file_path", F.col("position").cast("int"), "token", "token_index")
 
 
-def label_token_pivot_of(filtered: DataFrame, max_labels: int = 10_000) -> DataFrame:
-    """Wide table: one column per stem, that document's tokens on the diagonal.
+def label_token_pivot_of(filtered: DataFrame) -> DataFrame:
+    """Wide table: one row per document stem, one column per shelf with its filtered tokens.
 
-    The distinct stems become columns, so their number is checked against
-    ``max_labels`` first; a repeated stem takes the tokens of its smallest path.
+    A shelf is the folder that holds the file.  Shelves stay few while stems
+    grow with the collection, so the stems are the rows.  A stem that lies on a
+    shelf more than once takes the tokens of its smallest path there.
     """
-    stems = [r["stem"] for r in filtered.select("stem").distinct().limit(max_labels + 1).collect()]
-    if len(stems) > max_labels:
-        raise ValueError(f"more than {max_labels} distinct stems; pivot would be too wide")
-    stems.sort()
-    return (filtered.groupBy("stem").pivot("stem", stems)
+    shelf = F.element_at(F.split("file_path", "/"), -2)
+    return (filtered.withColumn("shelf", shelf).groupBy("stem").pivot("shelf")
             .agg(F.min_by("filtered", "file_path")))
 
 

@@ -82,7 +82,7 @@ ENVELOPE_SCHEMA = T.StructType([
 MISSING_KEY = -(1 << 62)
 ROOT_PATTERN = r"(?s)^\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*)*<env:ContentEnvelope[\s/>]"
 # Only comments may follow the root element.
-END_PATTERN = r"(?s)(</env:ContentEnvelope\s*>|/>)\s*(<!--((?!-->).)*-->\s*)*\z"
+END_PATTERN = r"(?s)(</env:ContentEnvelope\s*>|<env:ContentEnvelope[^<>]*/>)\s*(<!--((?!-->).)*-->\s*)*\z"
 FEED_TIME_FORMAT = "yyyyMMdd'T'HH:mm:ssXXX"
 
 
@@ -123,7 +123,8 @@ def child_action(action: Column) -> Column:
 # ---------------------------------------------------------------------------
 
 def _parsed(envelopes: DataFrame) -> DataFrame:
-    doc = F.from_xml("xml", ENVELOPE_SCHEMA, {"mode": "PERMISSIVE",
+    # An action counts as written, so the reader must not trim; ``clean`` trims other values.
+    doc = F.from_xml("xml", ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
                                               "columnNameOfCorruptRecord": "_corrupt"})
     ok = (F.col("xml").rlike(ROOT_PATTERN) & F.col("xml").rlike(END_PATTERN)
           & F.col("e").isNotNull()
@@ -589,11 +590,12 @@ def flatten_output_dir(spark: SparkSession, data_dir: str) -> str:
 def write_delimited(records: DataFrame, path: str) -> None:
     """Delimited parent files, one folder per data partition, each with the header.
 
-    Records are written verbatim: the header is the only column name, and
-    quoting is off because records never contain the quote-free separator
-    rejected by the export.
+    The header is the only column name, and quoting is off because records
+    never contain the quote-free separator rejected by the export.  A record is
+    one line: line breaks inside a value are written as a space.
     """
-    (records.select("DataPartition", F.col("record").alias(EXPORT_HEADER))
+    line = F.regexp_replace("record", r"[\r\n]+", " ")
+    (records.select("DataPartition", line.alias(EXPORT_HEADER))
      .write.mode("overwrite").partitionBy("DataPartition")
      .option("header", True).option("sep", "\u0001").option("quote", "\u0000")
      .option("escape", "\u0000").csv(path))

@@ -20,23 +20,32 @@ from latentspark.sources import tables
 
 POST_SCHEMA = (
     "id long, id_str string, created_at string, "
-    "user struct<id: long, screen_name: string>, lang string, text string, "
-    "retweet_count long, _corrupt string"
+    "user string, lang string, text string, "
+    "retweet_count string, _corrupt string"
 )
+# Only the id decides whether a post is valid: fields of another type than expected are null.
+USER_SCHEMA = "id string, screen_name string"
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+               "allowNonNumericNumbers": "false"}
 POST_COLUMNS = ["line_no", "received_at", "post_id", "user_id", "screen_name", "lang",
                 "text", "created_at", "retweet_count"]
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    doc = F.from_json("json", POST_SCHEMA, {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
-        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return lines.select("line_no", "received_at", "json", doc.alias("p"))
+    """Each line's object as ``p``, its user as ``u``, and whether the line holds nothing else."""
+    doc = F.from_json("json", POST_SCHEMA, STRICT_JSON | {"columnNameOfCorruptRecord": "_corrupt"})
+    # The reader stops after the first object; as an array's only element before a mark,
+    # the line must end where its object ends.
+    whole = F.from_json(F.concat(F.lit("["), "json", F.lit(",0]")), "array<string>", STRICT_JSON)
+    return (lines.select("line_no", "received_at", "json", doc.alias("p"),
+                         (F.size(whole) == 2).alias("whole"))
+            .withColumn("u", F.from_json("p.user", USER_SCHEMA, STRICT_JSON)))
 
 
 def _is_valid(p: str = "p") -> F.Column:
     return (F.col(p).isNotNull() & F.col(f"{p}._corrupt").isNull()
-            & F.col(f"{p}.id").isNotNull() & F.ltrim(F.col("json")).startswith("{"))
+            & F.col(f"{p}.id").isNotNull() & F.ltrim(F.col("json")).startswith("{")
+            & F.coalesce("whole", F.lit(False)))
 
 
 def parse_posts(lines: DataFrame) -> DataFrame:
@@ -45,12 +54,12 @@ def parse_posts(lines: DataFrame) -> DataFrame:
     return parsed.select(
         "line_no", "received_at",
         F.col("p.id").alias("post_id"),
-        F.col("p.user.id").alias("user_id"),
-        F.col("p.user.screen_name").alias("screen_name"),
+        F.col("u.id").try_cast("long").alias("user_id"),
+        F.col("u.screen_name").alias("screen_name"),
         F.col("p.lang").alias("lang"),
         F.col("p.text").alias("text"),
         parse_zoned_timestamp(F.col("p.created_at")).alias("created_at"),
-        F.col("p.retweet_count").alias("retweet_count"),
+        F.col("p.retweet_count").try_cast("long").alias("retweet_count"),
     )
 
 

@@ -85,3 +85,14 @@ def test_token_frequency_index_and_rarest(spark, table_dir):
     occ = corpus.rarest_token_occurrences(spark, folder).collect()
     assert sorted((r.file_path, r.position) for r in occ) == want
     assert {r.token_index for r in occ} == {len(order) - 1}
+
+
+def test_pivot_has_a_row_per_stem_and_a_column_per_shelf(spark):
+    filtered = spark.createDataFrame(
+        [("/c/v2/tales/a.txt", "a", ["late"]), ("/c/v1/tales/a.txt", "a", ["river"]),
+         ("/c/v1/maps/a.txt", "a", []), ("/c/v1/maps/b.txt", "b", ["hill", "hill"])],
+        "file_path string, stem string, filtered array<string>")
+    wide = corpus.label_token_pivot_of(filtered)
+    assert wide.columns == ["stem", "maps", "tales"]
+    assert sorted(map(tuple, wide.collect())) == [
+        ("a", [], ["river"]), ("b", ["hill", "hill"], None)]

@@ -176,3 +176,20 @@ def test_daily_trend_counts_missing_days_as_zero(spark, table_dir):
            for r in posts.hashtag_daily_trend(spark, table_dir.folder).collect()}
     assert got == {("2024-05-01", "#a"): (2, 1, 2), ("2024-05-01", "#b"): (1, 1, 1),
                    ("2024-05-02", "#a"): (1, 1, 3), ("2024-05-08", "#a"): (3, 1, 4)}
+
+
+def test_lines_are_valid_by_their_whole_text(spark):
+    """Lines made up for this test: what follows an object, and fields of unexpected types."""
+    good = {1: '{"id":1,"user":{"id":5,"screen_name":"a"},"retweet_count":4}',
+            2: '{"id":2,"user":"bob"}',
+            3: ' {"id":3,"user":{"id":"q","screen_name":"z"},"retweet_count":"many"} '}
+    bad = ['{"id":4} tail', '{"id":5}]', '{"id":6}}', '{"id":7},{"id":8}', '[{"id":9}]', "{'id':10}",
+           '{"id":11', '{"id":"x"}', '{"id":12,"retweet_count":NaN}', ""]
+    rows = list(good.items()) + [(100 + i, line) for i, line in enumerate(bad)]
+    lines = spark.createDataFrame([(n, dt.datetime(2024, 1, 1), line) for n, line in rows],
+                                  "line_no long, received_at timestamp, json string")
+    found = posts.parse_posts(lines).select(
+        "line_no", "post_id", "user_id", "screen_name", "retweet_count").collect()
+    assert sorted(map(tuple, found)) == [
+        (1, 1, 5, "a", 4), (2, 2, None, None, None), (3, 3, None, "z", None)]
+    assert posts.quarantined_lines(lines).count() == len(bad)

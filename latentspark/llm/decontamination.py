@@ -110,7 +110,7 @@ class BenchmarkIndex:
             spots = sorted({p + k for p in places for k in range(WINDOW)})
             values = {(item_words[p], words[p + shift])
                       for p in spots if item_codes[p] < FIRST_WORD}
-            if len(values) == len({a for a, _ in values}) == len({b for _, b in values}):
+            if len(values) == len({a for a, _ in values}):
                 covered[item_id].update(spots)
                 if any(a != b for a, b in values):
                     reworked.add(item_id)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from latentspark.llm.decontamination import leaks_column
+from latentspark.llm.decontamination import drop_contaminated_documents
 from latentspark.llm.near_duplicates import drop_near_duplicates
 from latentspark.llm.packing import pack_documents
 from latentspark.llm.surrogates import surrogate_column
@@ -34,7 +34,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return docs.where(F.size(leaks_column(benchmark)) == 0)
+    return drop_contaminated_documents(docs, benchmark)
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,45 +2,49 @@
 
 Texts become templates: numbers, units after a number and capitalized words
 inside a sentence turn into typed placeholders.  Windows of ``WINDOW`` template
-words are looked up in a hash table of the benchmark's windows.  Along one
-alignment each original value must always stand for the same new value;
-otherwise its windows don't count.  A document leaks an item if such windows
-cover at least half of it.
+words are joined with the benchmark's windows by hash.  Along one alignment
+each original value must always stand for the same new value; otherwise its
+windows don't count.  A document leaks an item if such windows cover at least
+half of it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from latentspark.llm.tokens import BoundedMemory
+from latentspark.session import work_dir
 
 WINDOW = 8
 LEAST_SHARE = 0.5
-BLOCK_CHARS = 16_000_000  # benchmark text that one hash table covers
+SIEVE_BITS = 26  # 8 MB, whatever the benchmark's size
+PAGE_BITS = 15  # of the sieve, built page by page
+CHUNK_CHARS = 4_000_000  # text that is hashed at once
 UNITS = frozenset("mm cm m km in ft mi mg g kg t lb oz ml l s min h kmh mph eur usd percent "
                   "metres meters miles hours minutes seconds days euros dollars".split())
 PARTS = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?:]+")
-# Codes of placeholders; words have larger ones, with a bit for a capital and one for a unit.
-MARK, NUMBER, UNIT, NAME, FIRST_WORD = 0, 2, 4, 6, 8
-CAPITAL, UNIT_WORD, FLAGS = np.uint64(1), np.uint64(2), np.uint64(7)
+# Codes of placeholders; words and numbers have larger ones, with a bit for each trait.
+MARK, NUMBER, UNIT, NAME, FIRST_WORD = map(np.uint64, (0, 2, 4, 6, 8))
+CAPITAL, UNIT_WORD, FIGURE, TRAITS = map(np.uint64, (1, 2, 4, 7))
 MIX = np.uint64(0x9E3779B97F4A7C15)
-FOUND = "array<struct<item_id: long, share: double, reworked: boolean>>"
+ITEM_WINDOWS = ("item long, item_id long, n_words int, place int, key long, "
+                "originals array<long>")  # the words behind placeholders, null for others
 
 
 def _code(part: str) -> int:
-    if part[0].isdigit():
-        return NUMBER
-    if not part[0].isalpha():
-        return MARK
+    if not part[0].isalnum():
+        return 0
     word = part.lower()
-    return (xxhash.xxh64_intdigest(word) & ~7 | FIRST_WORD
-            | (part[0].isupper() and part[1:].islower()) | 2 * (word in UNITS))
+    traits = (4 if not part[0].isalpha() else
+              (part[0].isupper() and part[1:].islower()) | 2 * (word in UNITS))
+    return xxhash.xxh64_intdigest(word) & ~7 | 8 | traits
 
 
 # Codes of what stands between white space, as bytes.
@@ -49,103 +53,140 @@ _span_codes = BoundedMemory(
     limit=40_000, use="templates")
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """(codes, places): a code per word or placeholder, and its place in ``PARTS`` of the text."""
-    codes = np.frombuffer(b"".join(map(_span_codes.__getitem__, text.split())), dtype=np.uint64)
-    before = np.concatenate([[np.uint64(MARK)], codes[:-1]])[:len(codes)]
-    words = codes >= FIRST_WORD
-    unit = words & (before == NUMBER) & (codes & UNIT_WORD > 0)
-    name = words & (before != MARK) & (codes & CAPITAL > 0)
-    codes = np.where(unit, np.uint64(UNIT), np.where(
-        name, np.uint64(NAME), np.where(words, codes & ~FLAGS, codes)))
-    kept = np.flatnonzero(codes != MARK)
-    return codes[kept], kept
-
-
-def template_words(text: str, kept: np.ndarray) -> list[str]:
-    parts = PARTS.findall(text)
-    return [parts[i].lower() for i in kept]
-
-
-def windows(codes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each run of ``WINDOW`` codes."""
-    n = len(codes) - WINDOW + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.uint64)
+def templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(template, words, ends): codes of all texts in a row, and where each text ends."""
+    mark = MARK.tobytes()
+    parts = [mark + b"".join(map(_span_codes.__getitem__, t.split())) for t in texts]
+    codes = np.frombuffer(b"".join(parts), dtype=np.uint64)
+    kept = np.flatnonzero(codes)
+    before, codes = codes[kept - 1], codes[kept]
+    template = words = codes & ~TRAITS
+    figure = codes & FIGURE > 0
+    template = np.where((codes & CAPITAL > 0) & ~figure & (before != MARK), NAME, template)
+    template = np.where((codes & UNIT_WORD > 0) & ~figure & (before & FIGURE > 0), UNIT, template)
+    template = np.where(figure, NUMBER, template)
+    return template, words, np.searchsorted(kept, np.cumsum([len(p) // 8 for p in parts]))
+
+
+def windows(codes: np.ndarray, length: int = WINDOW) -> np.ndarray:
+    """A 64-bit hash of each run of ``length`` codes."""
+    n = max(0, len(codes) - length + 1)
     out = np.zeros(n, dtype=np.uint64)
-    for k in range(WINDOW):
-        out = (out ^ codes[k:k + n]) * MIX
+    for k in range(length if n else 0):
+        out ^= codes[k:k + n]
+        out *= MIX
         out ^= out >> np.uint64(29)
     return out
 
 
-class BenchmarkIndex:
-    """The windows of a bounded set of items, by hash."""
-
-    def __init__(self, items: list[tuple[int, str]]):
-        self.items, self.places = {}, defaultdict(list)
-        for item_id, text in items:
-            codes, kept = template(text)
-            self.items[item_id] = codes, template_words(text, kept)
-            for at, key in enumerate(windows(codes).tolist()):
+def _item_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        rows = []
+        for item, item_id, text in frame.itertuples(index=False):
+            template, words, _ = templates([text])
+            originals = [int(w) if t < FIRST_WORD else None
+                         for t, w in zip(template, words.view(np.int64))]
+            for at, key in enumerate(windows(template).view(np.int64).tolist()):
                 # A window that is mostly placeholders says too little.
-                if (codes[at:at + WINDOW] >= FIRST_WORD).sum() > WINDOW // 2:
-                    self.places[key].append((item_id, at))
-        self.sieve = np.zeros(1 << 20, dtype=bool)
-        self.sieve[np.fromiter(self.places, dtype=np.uint64) >> np.uint64(44)] = True
-
-    def leaks(self, text: str) -> list[dict]:
-        """The items that a text holds, with the share found."""
-        codes, kept = template(text)
-        keys = windows(codes)
-        lines = defaultdict(list)  # (item, alignment) -> places in the item
-        for at in np.flatnonzero(self.sieve[keys >> np.uint64(44)]):
-            for item_id, place in self.places.get(int(keys[at]), ()):
-                lines[item_id, int(at) - place].append(place)
-        if not lines:
-            return []
-        words, covered, reworked = template_words(text, kept), defaultdict(set), set()
-        for (item_id, shift), places in lines.items():
-            item_codes, item_words = self.items[item_id]
-            spots = sorted({p + k for p in places for k in range(WINDOW)})
-            values = {(item_words[p], words[p + shift])
-                      for p in spots if item_codes[p] < FIRST_WORD}
-            if len(values) == len({a for a, _ in values}):
-                covered[item_id].update(spots)
-                if any(a != b for a, b in values):
-                    reworked.add(item_id)
-        shares = {i: len(c) / len(self.items[i][0]) for i, c in covered.items()}
-        return [{"item_id": i, "share": s, "reworked": i in reworked}
-                for i, s in sorted(shares.items()) if s >= LEAST_SHARE]
-
-
-def _held(index: BenchmarkIndex):
-    @F.pandas_udf(FOUND)
-    def held(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: index.leaks(t or ""))
-
-    return held
-
-
-def leaks_column(benchmark: DataFrame, text="text"):
-    """A column with the items of (item_id, text) that each text holds.
-
-    A benchmark beyond ``BLOCK_CHARS`` is searched in blocks, one hash table
-    each.  Items of under ``WINDOW`` words, without an id or a text are not
+                if (template[at:at + WINDOW] >= FIRST_WORD).sum() > WINDOW // 2:
+                    rows.append((item, item_id, len(words), at, key, originals[at:at + WINDOW]))
+        yield pd.DataFrame(rows, columns=["item", "item_id", "n_words", "place", "key", "originals"])
+
+
+def _sieve(items: DataFrame) -> np.ndarray:
+    """One bit for each value of a hash's first ``SIEVE_BITS`` bits: does a window have it?"""
+    place = F.shiftrightunsigned("key", 64 - SIEVE_BITS)
+    pages = items.groupBy(F.shiftright(place, PAGE_BITS).alias("page")).agg(
+        F.bitmap_construct_agg(place.bitwiseAND((1 << PAGE_BITS) - 1)).alias("bits"))
+    sieve = np.zeros((1 << (SIEVE_BITS - PAGE_BITS), 1 << (PAGE_BITS - 3)), dtype=np.uint8)
+    for page, bits in pages.collect():
+        sieve[page] = np.frombuffer(bits, dtype=np.uint8)
+    return sieve.ravel()
+
+
+def _chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Begin and end of runs of texts with at most ``CHUNK_CHARS`` together, or of one text."""
+    begin = size = 0
+    for at, text in enumerate(texts):
+        if size and size + len(text) > CHUNK_CHARS:
+            yield begin, at
+            begin, size = at, 0
+        size += len(text)
+    if texts:
+        yield begin, len(texts)
+
+
+def _known_windows(sieve: np.ndarray):
+    """Finds the windows of texts that may be in the benchmark."""
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, own = batch["text"].to_pylist(), batch.drop_columns(["text"])
+            for begin, end in _chunks(texts):
+                template, words, ends = templates(texts[begin:end])
+                keys = windows(template)
+                bit = keys >> np.uint64(64 - SIEVE_BITS)
+                at = np.flatnonzero(sieve[bit >> np.uint64(3)] >> (bit & np.uint64(7)) & np.uint64(1))
+                owner = np.searchsorted(ends, at, side="right")
+                inside = at + WINDOW <= ends[owner]
+                at, owner = at[inside], owner[inside]
+                held = words[at[:, None] + np.arange(WINDOW)].view(np.int64)
+                columns = {"at": pa.array(at), "key": pa.array(keys[at].view(np.int64)),
+                           "words": pa.ListArray.from_arrays(
+                               np.arange(len(at) + 1, dtype=np.int32) * WINDOW, held.ravel())}
+                found = own.take(pa.array(begin + owner))
+                yield pa.RecordBatch.from_arrays([*found.columns, *columns.values()],
+                                                 names=[*found.schema.names, *columns])
+
+    return known
+
+
+def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The columns of ``docs`` but text, item_id, share and reworked for each item in each text.
+
+    Every row of (item_id, text) is an item of its own, also if several share an
+    id.  Items of under ``WINDOW`` words, without an id or a text are not
     searched.  A null text holds nothing.
     """
+    spark = docs.sparkSession
+    path = f"{work_dir(spark, 'benchmark')}/windows"
     items = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("long"), "text").distinct()
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + chars // BLOCK_CHARS
-    columns = []
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        columns.append(_held(BenchmarkIndex([(r["item_id"], r["text"]) for r in part]))(text))
-    return F.concat(*columns) if blocks > 1 else columns[0]
+    items.select(F.monotonically_increasing_id().alias("item"), "item_id", "text").mapInPandas(
+        _item_windows, ITEM_WINDOWS).write.parquet(path)
+    items = spark.read.schema(ITEM_WINDOWS).parquet(path)
+
+    own = [c for c in docs.columns if c != "text"]
+    texts = docs.where("text is not null").select(
+        F.monotonically_increasing_id().alias("row"), *own, "text")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.drop("text").schema)
+    known = texts.mapInArrow(_known_windows(_sieve(items)),
+                              f"{schema}, at long, key long, words array<long>")
+    pairs = F.zip_with("originals", "words", lambda a, b: F.when(
+        a.isNotNull(), F.struct(a.alias("old"), b.alias("new"))))
+    group = ["row", *own, "item", "item_id", "n_words"]
+    lines = known.join(items, "key").groupBy(*group, (F.col("at") - F.col("place")).alias("shift")).agg(
+        F.array_distinct(F.flatten(F.collect_list(F.array_compact(pairs)))).alias("values"),
+        F.array_distinct(F.flatten(F.collect_list(F.sequence(
+            F.col("place"), F.col("place") + F.size("words") - 1)))).alias("places"))
+    agreed = lines.where(F.size("values") == F.size(F.array_distinct(F.col("values.old"))))
+    return agreed.groupBy(*group).agg(
+        (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("n_words")).alias("share"),
+        F.max(F.exists("values", lambda v: v["old"] != v["new"])).alias("reworked")).where(
+        F.col("share") >= LEAST_SHARE).select(*own, "item_id", "share", "reworked")
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share, reworked) for each benchmark item in each document."""
-    held = docs.select("doc_id", leaks_column(benchmark).alias("held"))
-    return held.select("doc_id", F.explode("held").alias("leak")).select("doc_id", "leak.*")
+    return leaks(docs.select("doc_id", "text"), benchmark)
+
+
+def drop_contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no benchmark item."""
+    text_hash = F.xxhash64("text")
+    path = f"{work_dir(docs.sparkSession, 'leaks')}/documents"
+    # Written first, so that the join knows how few they are.
+    leaks(docs.select("doc_id", text_hash.alias("text_hash"), "text"), benchmark).select(
+        F.col("doc_id").alias("leaked_id"), "text_hash").distinct().write.parquet(path)
+    leaked = docs.sparkSession.read.parquet(path)
+    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"])
+                     & (F.xxhash64(docs["text"]) == leaked["text_hash"]), "left_anti")

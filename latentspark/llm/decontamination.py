@@ -1,17 +1,19 @@
 """Documents that hold benchmark questions, also with other numbers, names or units.
 
 Texts become templates: numbers, units after a number and capitalized words
-inside a sentence turn into typed placeholders.  Windows of ``WINDOW`` template
-words are joined with the benchmark's windows by hash.  Along one alignment
-each original value must always stand for the same new value; otherwise its
-windows don't count.  A document leaks an item if such windows cover at least
-half of it.
+inside a sentence turn into typed placeholders.  Windows of ``WINDOW`` words, or
+of a whole shorter item, are joined with the benchmark's windows by hash: as
+they stand, and as templates unless these are mostly placeholders.  Along one
+alignment each original value must always stand for the same new value;
+otherwise its windows don't count.  A document leaks an item if such windows
+cover at least half of it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -68,7 +70,7 @@ def templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return template, words, np.searchsorted(kept, np.cumsum([len(p) // 8 for p in parts]))
 
 
-def windows(codes: np.ndarray, length: int = WINDOW) -> np.ndarray:
+def windows(codes: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of each run of ``length`` codes."""
     n = max(0, len(codes) - length + 1)
     out = np.zeros(n, dtype=np.uint64)
@@ -86,10 +88,13 @@ def _item_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             template, words, _ = templates([text])
             originals = [int(w) if t < FIRST_WORD else None
                          for t, w in zip(template, words.view(np.int64))]
-            for at, key in enumerate(windows(template).view(np.int64).tolist()):
-                # A window that is mostly placeholders says too little.
-                if (template[at:at + WINDOW] >= FIRST_WORD).sum() > WINDOW // 2:
-                    rows.append((item, item_id, len(words), at, key, originals[at:at + WINDOW]))
+            length = min(WINDOW, len(words))
+            keys = [windows(codes, length).view(np.int64).tolist() for codes in (words, template)]
+            for at, (exact, typed) in enumerate(zip(*keys) if length else ()):
+                # A template that is mostly placeholders says too little.
+                telling = (template[at:at + length] >= FIRST_WORD).sum() > WINDOW // 2
+                for key in {exact, typed} if telling else {exact}:
+                    rows.append((item, item_id, len(words), at, key, originals[at:at + length]))
         yield pd.DataFrame(rows, columns=["item", "item_id", "n_words", "place", "key", "originals"])
 
 
@@ -116,26 +121,30 @@ def _chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield begin, len(texts)
 
 
-def _known_windows(sieve: np.ndarray):
+def _known_windows(sieve: np.ndarray, lengths: list[int]):
     """Finds the windows of texts that may be in the benchmark."""
+    def windows_of(own: pa.RecordBatch, texts: list[str]) -> Iterator[pa.RecordBatch]:
+        template, words, ends = templates(texts)
+        for length, codes in product(lengths, (words, template)):
+            keys = windows(codes, length)
+            bit = keys >> np.uint64(64 - SIEVE_BITS)
+            at = np.flatnonzero(sieve[bit >> np.uint64(3)] >> (bit & np.uint64(7)) & np.uint64(1))
+            owner = np.searchsorted(ends, at, side="right")
+            inside = at + length <= ends[owner]
+            at, owner = at[inside], owner[inside]
+            held = words[at[:, None] + np.arange(length)].view(np.int64)
+            columns = {"at": pa.array(at), "key": pa.array(keys[at].view(np.int64)),
+                       "words": pa.ListArray.from_arrays(
+                           np.arange(len(at) + 1, dtype=np.int32) * length, held.ravel())}
+            found = own.take(pa.array(owner))
+            yield pa.RecordBatch.from_arrays([*found.columns, *columns.values()],
+                                             names=[*found.schema.names, *columns])
+
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, own = batch["text"].to_pylist(), batch.drop_columns(["text"])
             for begin, end in _chunks(texts):
-                template, words, ends = templates(texts[begin:end])
-                keys = windows(template)
-                bit = keys >> np.uint64(64 - SIEVE_BITS)
-                at = np.flatnonzero(sieve[bit >> np.uint64(3)] >> (bit & np.uint64(7)) & np.uint64(1))
-                owner = np.searchsorted(ends, at, side="right")
-                inside = at + WINDOW <= ends[owner]
-                at, owner = at[inside], owner[inside]
-                held = words[at[:, None] + np.arange(WINDOW)].view(np.int64)
-                columns = {"at": pa.array(at), "key": pa.array(keys[at].view(np.int64)),
-                           "words": pa.ListArray.from_arrays(
-                               np.arange(len(at) + 1, dtype=np.int32) * WINDOW, held.ravel())}
-                found = own.take(pa.array(begin + owner))
-                yield pa.RecordBatch.from_arrays([*found.columns, *columns.values()],
-                                                 names=[*found.schema.names, *columns])
+                yield from windows_of(own.slice(begin, end - begin), texts[begin:end])
 
     return known
 
@@ -144,8 +153,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The columns of ``docs`` but text, item_id, share and reworked for each item in each text.
 
     Every row of (item_id, text) is an item of its own, also if several share an
-    id.  Items of under ``WINDOW`` words, without an id or a text are not
-    searched.  A null text holds nothing.
+    id.  Items without an id or a word are not searched.  A null text holds nothing.
     """
     spark = docs.sparkSession
     path = f"{work_dir(spark, 'benchmark')}/windows"
@@ -155,16 +163,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         _item_windows, ITEM_WINDOWS).write.parquet(path)
     items = spark.read.schema(ITEM_WINDOWS).parquet(path)
 
+    lengths = [r[0] for r in items.select(F.size("originals")).distinct().collect()]  # 8 at most
+
     own = [c for c in docs.columns if c != "text"]
     texts = docs.where("text is not null").select(
         F.monotonically_increasing_id().alias("row"), *own, "text")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.drop("text").schema)
-    known = texts.mapInArrow(_known_windows(_sieve(items)),
+    known = texts.mapInArrow(_known_windows(_sieve(items), lengths),
                               f"{schema}, at long, key long, words array<long>")
     pairs = F.zip_with("originals", "words", lambda a, b: F.when(
         a.isNotNull(), F.struct(a.alias("old"), b.alias("new"))))
     group = ["row", *own, "item", "item_id", "n_words"]
-    lines = known.join(items, "key").groupBy(*group, (F.col("at") - F.col("place")).alias("shift")).agg(
+    lines = known.join(items, "key").where(F.size("words") == F.size("originals")).groupBy(*group, (F.col("at") - F.col("place")).alias("shift")).agg(
         F.array_distinct(F.flatten(F.collect_list(F.array_compact(pairs)))).alias("values"),
         F.array_distinct(F.flatten(F.collect_list(F.sequence(
             F.col("place"), F.col("place") + F.size("words") - 1)))).alias("places"))

@@ -101,7 +101,8 @@ def writing_chance(value: Column) -> Column:
 
 def _accepted_chance(rows: DataFrame) -> float:
     """The largest chance to accept, by the Benjamini-Hochberg rule over the whole corpus."""
-    level = F.floor(-10 * F.log10(F.greatest("random.chance", F.lit(1e-40))))
+    chance = F.col("random.chance")  # null for strings that don't look random
+    level = F.when(chance.isNotNull(), F.floor(-10 * F.log10(F.greatest(chance, F.lit(1e-40)))))
     tested = rows.select(F.explode("random").alias("random"))
     counts = {r["level"]: r["count"] for r in  # at most 401 levels and one for null
               tested.groupBy(level.alias("level")).count().collect()}

@@ -25,11 +25,15 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEXADECIMAL = r"[0-9a-f]{16,}"
 ENCODED = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
-# Alphabets by what a string in them looks like.
-ALPHABETS = {r"^[0-9A-F]+$": "0123456789ABCDEF",
-             r"^[A-Z2-7]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-             r"^(?=.*[A-Z])(?=.*[a-z])(?=.*[0-9]).+$":
-                 "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"}
+UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+# Alphabets by what a string in them looks like; the first that fits counts.
+ALPHABETS = {r"^[0-9A-F]+$": DIGITS + "ABCDEF",
+             r"^[A-Z2-7]+$": UPPER + "234567",
+             r"^[A-Z0-9]+$": UPPER + DIGITS,
+             r"^(?=.*[0-9])[a-z2-7]+$": LOWER + "234567",
+             r"^(?=.*[0-9])[a-z0-9]+$": LOWER + DIGITS,
+             r"^(?=.*[A-Z])(?=.*[a-z])[A-Za-z]+$": UPPER + LOWER,
+             r"^(?=.*[A-Z])(?=.*[a-z]).+$": UPPER + LOWER + DIGITS + "+/-_"}
 NORMAL_LIMIT = 2.93  # two-sided 0.01, shared by three tests
 FALSE_SHARE = 0.05
 # The chance that two, and that three, letters of ordinary writing are the same.

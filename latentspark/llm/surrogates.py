@@ -130,31 +130,32 @@ def replace_personal_data(text: str | None, key: bytes) -> str | None:
     """The text with a surrogate for each entity; null stays null."""
     if not text:
         return text
-    found: list[tuple[int, int, str, Callable[[str], str]]] = []
+    found: list[tuple[int, int, str, str, Callable[[str], str]]] = []
     if "@" in text:
-        found += [(*m.span(), m[0], lambda v: email_surrogate(v, key))
+        found += [(*m.span(), m[0], "email", lambda v: email_surrogate(v, key))
                   for m in EMAIL.finditer(text)]
     makers = {"ip": ip_surrogate, "card": card_surrogate, "phone": phone_surrogate}
-    found += [(*m.span(), m[0], lambda v, f=makers[m.lastgroup]: f(v, key))
+    found += [(*m.span(), m[0], m.lastgroup, lambda v, f=makers[m.lastgroup]: f(v, key))
               for m in NUMBERS.finditer(text)]
-    found += [(*m.span(3), m[3], lambda v, f=m[1] in FEMALE: name_surrogate(v, key, f))
+    found += [(*m.span(3), m[3], "name", lambda v, f=m[1] in FEMALE: name_surrogate(v, key, f))
               for m in NAMED.finditer(text)]
     if not found:
         return text
-    originals, drawn, taken = {v.lower() for _, _, v, _ in found}, {}, set()
+    originals, drawn, taken = {v.lower() for _, _, v, *_ in found}, {}, set()
     out, done = [], 0
-    for begin, end, value, make in sorted(found, key=lambda x: (x[0], -x[1])):
+    for begin, end, value, kind, make in sorted(found, key=lambda x: (x[0], -x[1])):
         if begin < done:  # inside an entity that is replaced already
             continue
-        if value not in drawn:
+        entity = kind, value.lower()
+        if entity not in drawn:
             new = make(value)
             for _ in range(100):  # a one-digit shape may have no free value
                 if new.lower() not in originals and new not in taken:
                     break
                 new = make(new)
-            drawn[value] = new
+            drawn[entity] = new
             taken.add(new)
-        out += [text[done:begin], drawn[value]]
+        out += [text[done:begin], drawn[entity]]
         done = end
     return "".join(out) + text[done:]
 

@@ -6,7 +6,8 @@ punctuation, country codes and top-level domains stay.  The permutation maps
 different values of one shape to different values, in every document alike, so
 distinctness and coreference hold across the corpus without a lookup table.
 Names after a form of address become invented names of the same gender and
-script.  A surrogate that some other value of its document has, or is, is drawn
+script, word by word, also where the document has these words alone.  Numbers
+that are grouped like a phone number count as one.  A surrogate that some other value of its document has, or is, is drawn
 anew.
 """
 
@@ -23,14 +24,22 @@ EMAIL = re.compile(r"[\w.+%-]+@(?:[\w-]+\.)+[^\W\d_]{2,}")
 NUMBERS = re.compile(
     r"(?<![\w.])(?:(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))"
     r"(?!\.?\d)"
-    r"|(?P<card>[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?!\w)"
+    r"|(?P<card>(?:[3-6]\d{3}|2(?:22[1-9]|2[3-9]\d|[3-6]\d\d|7[01]\d|720))(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?!\w)"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}"
-    r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5})(?!\w))")
+    r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}"
+    r"|\+\d{1,3}[ .-]?(?:\(0\) ?)?\d{1,4}(?:[ .-]?\d{2,4}){2,5}"
+    # National forms: pairs, an area code with one or two groups, groups of three, 3-2-2.
+    r"|(?<!\d\d[ .-])0[1-9](?P<gap>[ .-]?)\d\d(?:(?P=gap)\d\d){3}(?!(?P=gap)\d)"
+    r"|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])\d{3,4}(?:[ -]?\d{2,4}){1,2}"
+    r"|0[1-9]\d{8,9}|[6-9]\d\d(?:[ -]\d{3}){2}(?![ -]\d)|[6-9]\d\d(?:[ -]\d\d){3}(?![ -]\d)"
+    r"|(?:8[ -]?)?(?:\(\d{3,5}\)|\d{3})[ -]?\d{3}-\d\d-\d\d)(?!\w))")
 # Forms of address by gender.
 FEMALE = "Mrs Ms Miss Madam Madame Mme Frau Señora Sra Signora Г-жа Госпожа".split()
 MALE = "Mr Sir Monsieur Herr Señor Sr Signor Г-н Господин".split()
 NAMED = re.compile(r"\b(" + "|".join(FEMALE + MALE) + r")(\.?[ \xa0])"
-                   r"([^\W\d_]+(?:[ -](?=[^\W\d_a-zà-öø-ÿа-я])[^\W\d_]+){0,2})")
+                   r"([^\W\d_]+(?:[ -](?!(?:" + "|".join(FEMALE + MALE) + r")\b)"
+                   r"(?=[^\W\d_a-zà-öø-ÿа-я])[^\W\d_]+){0,2})")
+WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 DIGITS, LATIN, CYRILLIC = "0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
 VOWELS = {LATIN: "aeiou", CYRILLIC: "аеиоу"}
 
@@ -86,17 +95,18 @@ def email_surrogate(value: str, key: bytes) -> str:
 
 
 def card_surrogate(value: str, key: bytes) -> str:
-    """Keeps the issuer's first digit and whether the check digit is right."""
+    """Keeps the issuer's first digit, or four after a 2, and whether the check digit is right."""
     digits = re.sub(r"\D", "", value)
-    body = digits[0] + scramble(digits[1:-1], key, "card" + digits[0])
+    issuer = digits[:4 if digits[0] == "2" else 1]
+    body = issuer + scramble(digits[len(issuer):-1], key, "card" + issuer)
     check = (int(digits[-1]) - _checksum(digits[:-1]) + _checksum(body)) % 10
     return _with_digits(value, f"{body}{check}")
 
 
 def phone_surrogate(value: str, key: bytes) -> str:
-    """Keeps the country code; the same number in another notation gets the same digits."""
+    """Keeps the country code or a leading 0; the same number in another notation gets the same digits."""
     digits = re.sub(r"\D", "", value)
-    kept = max(len(digits) - 10, len(re.match(r"\+?(\d*)", value)[1]) if value[0] == "+" else 0)
+    kept = max(len(digits) - 10, len(re.match(r"\+?(\d*)", value)[1]) if value[0] == "+" else digits[0] == "0")
     kept = min(kept, 3, len(digits) - 4)
     return _with_digits(value, digits[:kept] + scramble(digits[kept:], key, "phone"))
 
@@ -106,24 +116,39 @@ def ip_surrogate(value: str, key: bytes) -> str:
     return ".".join(map(str, _permute(number, 1 << 32, key, "ip").to_bytes(4)))
 
 
-def name_surrogate(value: str, key: bytes, female: bool) -> str:
-    """As many words, in the same script; women's first names end in a, men's in a consonant."""
-    letters = CYRILLIC if any("Ѐ" <= c <= "ӿ" for c in value) else LATIN
+def name_surrogate(word: str, key: bytes, kind: str) -> str:
+    """A word in the same script; women's first names end in a, men's in a consonant."""
+    letters = CYRILLIC if any("Ѐ" <= c <= "ӿ" for c in word) else LATIN
     vowels = VOWELS[letters]
     hard = [c for c in letters if c not in vowels]
-    out = []
-    words = re.split(r"([ -])", value)
-    for at, word in enumerate(words):
-        if word in " -":
-            out.append(word)
-            continue
-        told = hashlib.blake2b(f"name|{word.lower()}".encode(), key=key).digest()
-        made = "".join(hard[told[2 * i] % len(hard)] + vowels[told[2 * i + 1] % len(vowels)]
-                       for i in range(4))
-        if at == 0 and len(words) > 1:
-            made = made[:-1] + (vowels[0] if female else vowels[1] + hard[told[9] % len(hard)])
-        out.append(made.capitalize())
-    return "".join(out)
+    told = hashlib.blake2b(f"name|{word.lower()}".encode(), key=key).digest()
+    made = "".join(hard[told[2 * i] % len(hard)] + vowels[told[2 * i + 1] % len(vowels)]
+                   for i in range(4))
+    if kind != "name":
+        made = made[:-1] + (vowels[0] if kind == "woman" else vowels[1] + hard[told[9] % len(hard)])
+    return made.capitalize()
+
+
+def name_words(text: str) -> list[tuple[int, int, str, str]]:
+    """(begin, end, word, kind) of each word of a name, wherever the text has it.
+
+    ``kind`` is woman or man for first names, else name.  Words of one letter or
+    in lower case count only right after a form of address.
+    """
+    spans, kinds = {}, {}
+    for m in NAMED.finditer(text):
+        words = list(WORD.finditer(text, *m.span(3)))
+        for word in words:
+            spans[word.start()] = word
+        if len(words) > 1:
+            kinds.setdefault(words[0][0].lower(), "woman" if m[1] in FEMALE else "man")
+    if not spans:
+        return []
+    known = {w[0].lower() for w in spans.values() if len(w[0]) > 1 and not w[0][0].islower()}
+    for word in WORD.finditer(text):
+        if word[0].lower() in known and not word[0][0].islower():
+            spans[word.start()] = word
+    return [(*w.span(), w[0], kinds.get(w[0].lower(), "name")) for w in spans.values()]
 
 
 def replace_personal_data(text: str | None, key: bytes) -> str | None:
@@ -137,8 +162,8 @@ def replace_personal_data(text: str | None, key: bytes) -> str | None:
     makers = {"ip": ip_surrogate, "card": card_surrogate, "phone": phone_surrogate}
     found += [(*m.span(), m[0], m.lastgroup, lambda v, f=makers[m.lastgroup]: f(v, key))
               for m in NUMBERS.finditer(text)]
-    found += [(*m.span(3), m[3], "name", lambda v, f=m[1] in FEMALE: name_surrogate(v, key, f))
-              for m in NAMED.finditer(text)]
+    found += [(begin, end, word, "name", lambda v, k=kind: name_surrogate(v, key, k))
+              for begin, end, word, kind in name_words(text)]
     if not found:
         return text
     originals, drawn, taken = {v.lower() for _, _, v, *_ in found}, {}, set()

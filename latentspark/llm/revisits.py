@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from latentspark.operators.sequence import PART, range_sorted
+
 # Headers of a "not modified" answer that replace the stored ones.
 UPDATED = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
-SLOT = "hour"  # a page captured very often is spread over its slots of time
 
 
 def canonical_url(url: Column) -> Column:
@@ -32,20 +33,25 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     their own headers and refer to nothing.  Responses of the very same moment
     don't count as earlier; of several at one moment the largest record_id counts.
     """
-    full = F.when(~F.col("is_revisit"), F.struct("captured_at", "record_id", "payload_digest", "headers"))
+    full = F.struct("captured_at", "record_id", "payload_digest", "headers")
     rows = captures.select(
         "record_id", "url", "captured_at", "is_revisit", "headers", "payload_digest",
-        canonical_url(F.col("url")).alias("page"), F.unix_micros("captured_at").alias("micros"),
-        F.date_trunc(SLOT, "captured_at").alias("slot")).withColumn("full", full)
-    inside = (Window.partitionBy("page", "slot").orderBy("micros")
+        canonical_url(F.col("url")).alias("page"), F.unix_micros("captured_at").alias("micros"))
+    placed = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
+    unplaced = rows.where(~placed & F.col("is_revisit"))
+    # Parts have about as many captures each, so a page captured very often has several.
+    rows = range_sorted(rows.where(placed), ["page"], ["micros"]).withColumn(
+        "full", F.when(~F.col("is_revisit"), full))
+    inside = (Window.partitionBy("page", PART).orderBy("micros")
               .rangeBetween(Window.unboundedPreceding, -1))
     # Maps can't be compared, so the latest response is taken by its time and id.
     order = F.when(~F.col("is_revisit"), F.struct("micros", "record_id"))
     found = rows.withColumn("recent", F.max_by("full", order).over(inside)).where("is_revisit")
-    slots = rows.groupBy("page", "slot").agg(F.max_by("full", order).alias("last"))
-    before = Window.partitionBy("page").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    slots = slots.select("page", "slot", F.last("last", ignorenulls=True).over(before).alias("past"))
-    found = found.join(slots, ["page", "slot"], "left").withColumn("kept", F.coalesce("recent", "past"))
+    parts = rows.groupBy("page", PART).agg(F.max_by("full", order).alias("last"))
+    before = Window.partitionBy("page").orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("page", PART, F.last("last", ignorenulls=True).over(before).alias("past"))
+    found = found.join(parts, ["page", PART], "left").withColumn("kept", F.coalesce("recent", "past"))
+    found = found.unionByName(unplaced, allowMissingColumns=True)
 
     own, kept = F.col("headers"), F.col("kept.headers")
     weak = lambda headers: F.regexp_replace(headers["etag"], "^W/", "")

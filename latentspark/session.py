@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_work_dirs: set[str] = set()
 
 # Settings every job in this library is written for: AQE re-plans shuffles
 # and skewed joins at run time, and times are interpreted in UTC.
@@ -81,9 +82,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
     path = f"{root}/latentspark/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
+    _work_dirs.add(path)
     return path
 
 
+def free_disk(spark: SparkSession, *tables: str) -> None:
+    """Delete work tables that later steps don't read, and let Spark drop old shuffle files.
+
+    Only tables in folders that ``work_dir`` made in this process can be deleted.
+    Spark keeps the shuffle files of a finished job until the garbage collector of
+    its driver finds the job's plan unused, which in a short chain of large jobs
+    comes too late for the executors' disks; so it is asked to run.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for table in tables:
+        if table.rsplit("/", 1)[0] not in _work_dirs:
+            raise ValueError(f"{table} isn't a work table of this run")
+        path = jvm.org.apache.hadoop.fs.Path(table)
+        path.getFileSystem(conf).delete(path, True)
+    jvm.System.gc()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable; fails loudly when no folder is set."""
     checkpoint_root(spark)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from latentspark.llm.credentials import secret_spans
 from latentspark.llm.decontamination import contaminated_documents
 from latentspark.llm.embedding_duplicates import vector_links
 from latentspark.llm.near_duplicates import duplicate_classes
 from latentspark.llm.packing import pack_documents
+from latentspark.llm.repeated_passages import remove_repeats
 from latentspark.llm.surrogates import surrogate_column
 from latentspark.llm.token_counts import token_counts
 from latentspark.llm.token_shards import token_file_rows
@@ -65,3 +66,9 @@ def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of passwords, keys and random strings in every document."""
     return secret_spans(_documents(spark, data_dir))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts and a digest of every document after repeated passages are cut."""
+    kept = remove_repeats(_documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

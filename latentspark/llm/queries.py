@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from latentspark.llm.credentials import secret_spans
 from latentspark.llm.decontamination import contaminated_documents
 from latentspark.llm.embedding_duplicates import vector_links
+from latentspark.llm.lexical_search import ranked_documents
 from latentspark.llm.near_duplicates import duplicate_classes
 from latentspark.llm.packing import pack_documents
 from latentspark.llm.repeated_passages import remove_repeats
@@ -72,3 +73,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts and a digest of every document after repeated passages are cut."""
     kept = remove_repeats(_documents(spark, data_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by rare terms."""
+    return ranked_documents(_documents(spark, data_dir),
+                            spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -156,14 +156,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     (texts.mapInPandas(_seeds, f"anchor long, run long, {PLACE}, size int")
      .write.parquet(f"{path}/seeds"))
     seeds = spark.read.parquet(f"{path}/seeds")
-    again = seeds.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Grouped sides are checkpointed before they are joined: Spark only splits the rows of a
+    # frequent key over several tasks where both sides of a join come straight from a shuffle.
+    again = seeds.groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
     seeds.join(again, "anchor").write.parquet(f"{path}/repeated")
     free_disk(spark, f"{path}/seeds")
     seeds = spark.read.parquet(f"{path}/repeated")
 
-    firsts = seeds.groupBy("run").agg(F.min(_place()).alias("first"))
+    firsts = seeds.groupBy("run").agg(F.min(_place()).alias("first")).checkpoint()
     mixed = (seeds.groupBy("anchor").agg(F.min("run").alias("low"), F.max("run").alias("high"))
-             .where("low <> high").select("anchor", F.lit(True).alias("mixed")))
+             .where("low <> high").select("anchor", F.lit(True).alias("mixed"))).checkpoint()
     marked = (seeds.join(firsts, "run").join(mixed, "anchor", "left")
               .withColumn("later", _place() > F.col("first")).where("later or mixed")
               .select("doc_id", "version", "start", "size", "later"))
@@ -177,7 +179,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     windows.write.parquet(f"{path}/windows")
     free_disk(spark)
     windows = spark.read.parquet(f"{path}/windows")
-    earliest = windows.groupBy("window").agg(F.min(_place()).alias("first"), F.count("*").alias("n")).where("n > 1")
+    earliest = (windows.groupBy("window").agg(F.min(_place()).alias("first"), F.count("*").alias("n"))
+                .where("n > 1").drop("n").checkpoint())
     matches = (windows.join(earliest, "window").where(_place() > F.col("first"))
                .select("doc_id", "version", "start", F.lit(1).alias("size")))
     found = matches.unionByName(marked.where("later").drop("later"))

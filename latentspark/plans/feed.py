@@ -122,7 +122,7 @@ def child_action(action: Column) -> Column:
 # Parsing
 # ---------------------------------------------------------------------------
 
-def _parsed(envelopes: DataFrame) -> DataFrame:
+def parsed_rows(envelopes: DataFrame) -> DataFrame:
     # An action counts as written, so the reader must not trim; ``clean`` trims other values.
     doc = F.from_xml("xml", ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
                                               "columnNameOfCorruptRecord": "_corrupt"})
@@ -135,7 +135,11 @@ def _parsed(envelopes: DataFrame) -> DataFrame:
 
 def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     """Parsed envelopes with their header fields and nested items (``items``)."""
-    p = _parsed(envelopes).where("parsed")
+    return envelope_fields(parsed_rows(envelopes).where("parsed")).drop("parsed")
+
+
+def envelope_fields(p: DataFrame) -> DataFrame:
+    """Header fields and items of parsed rows; those that failed have neither."""
     head, body = "e.`env:Header`", "e.`env:Body`"
     items = F.col(f"{body}.`env:ContentItem`")
     return p.select(
@@ -150,7 +154,7 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
         clean(F.col(f"{body}._minVers")).alias("minor_version"),
         F.coalesce(F.size(items), F.lit(0)).cast("int").alias("item_count"),
         F.coalesce(items, F.array().cast(T.ArrayType(ITEM_TYPE))).alias("items"),
-        "xml",
+        "xml", "parsed",
     )
 
 
@@ -161,7 +165,7 @@ ENVELOPE_COLUMNS = ["file_path", "received_at", "envelope_id", "envelope_time",
 
 def quarantined_files(envelopes: DataFrame) -> DataFrame:
     """Files that do not parse as an envelope, with their path."""
-    return _parsed(envelopes).where(~F.col("parsed")).select("file_path", "received_at", "xml")
+    return parsed_rows(envelopes).where(~F.col("parsed")).select("file_path", "received_at", "xml")
 
 
 def items_of(parsed: DataFrame) -> DataFrame:
@@ -221,25 +225,24 @@ def source_parents_of(parents: DataFrame) -> DataFrame:
     return parents.select(*PARENT_COLUMNS)
 
 
+def auditor_values(auditor: Column) -> list[Column]:
+    """The typed id and fields of one auditor element."""
+    cols = [as_long(auditor.getField("_auditorId")).alias("auditorId")]
+    for f in AUDITOR_FIELDS:
+        read = as_bool if f in AUDITOR_BOOLEANS else clean if f == "AuditorOpinionCode" else as_long
+        cols.append(read(auditor.getField(f"sr:{f}")).alias(f))
+    return cols
+
+
 def auditor_children_of(parents: DataFrame) -> DataFrame:
     exploded = parents.select(
         "file_path", "item_index", "Source_organizationId", "Source_sourceId", "action",
         F.explode("auditors").alias("a"))
-    cols = []
-    for f in AUDITOR_FIELDS:
-        raw = F.col("a").getField(f"sr:{f}")
-        if f in AUDITOR_BOOLEANS:
-            cols.append(as_bool(raw).alias(f))
-        elif f == "AuditorOpinionCode":
-            cols.append(clean(raw).alias(f))
-        else:
-            cols.append(as_long(raw).alias(f))
     return exploded.select(
         "file_path", "item_index",
         F.col("Source_organizationId").alias("organizationId"),
         F.col("Source_sourceId").alias("sourceId"),
-        as_long(F.col("a._auditorId")).alias("auditorId"),
-        *cols,
+        *auditor_values(F.col("a")),
         child_action(F.col("action")).alias("FFAction"),
     )
 
@@ -258,52 +261,12 @@ def export_records_of(parents: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Merge state: current sources, their auditors and version history
+# Version history
 # ---------------------------------------------------------------------------
 
 ORDER_FIELDS = ["envelope_time", "file_path", "item_index"]
 
 
-def last_item_per_source(parents: DataFrame) -> DataFrame:
-    """The last item of each source key in (envelope_time, file_path, item_index) order.
-
-    A ``max_by`` aggregation (partial per task) instead of a sort per key,
-    so a source with very many items does not load one task.  Items without
-    an envelope time are skipped.  Delete items are kept as tombstones.
-    """
-    timed = parents.where(F.col("envelope_time").isNotNull())
-    value = F.struct(*STATE_FIELDS, "DataPartition", "FFAction", *ORDER_FIELDS)
-    last = timed.groupBy("Source_organizationId", "Source_sourceId").agg(
-        F.max_by(value, F.struct(*ORDER_FIELDS)).alias("s"))
-    return last.select("Source_organizationId", "Source_sourceId", "s.*")
-
-
-def current_from_state(state: DataFrame) -> DataFrame:
-    """Live sources from a state table that keeps tombstones."""
-    return state.where(F.col("FFAction") == "I" + END).select(
-        "Source_organizationId", "Source_sourceId", *STATE_FIELDS, "DataPartition",
-        F.col("file_path").alias("last_file_path"),
-        F.col("item_index").alias("last_item_index"),
-        F.col("envelope_time").alias("last_envelope_time"))
-
-
-def merge_state(state: DataFrame | None, parents: DataFrame) -> DataFrame:
-    """Apply new parent items to a state table (idempotent upsert/delete)."""
-    cols = ["Source_organizationId", "Source_sourceId", *STATE_FIELDS, "DataPartition",
-            "FFAction", *ORDER_FIELDS]
-    incoming = parents.select(*cols)
-    if state is not None:
-        incoming = incoming.unionByName(state.select(*cols))
-    return last_item_per_source(incoming)
-
-
-def current_auditors_of(current: DataFrame, children: DataFrame) -> DataFrame:
-    keys = current.select(F.col("last_file_path").alias("file_path"),
-                          F.col("last_item_index").alias("item_index"))
-    return children.join(keys, ["file_path", "item_index"]).select(
-        "organizationId", "sourceId", "auditorId", *AUDITOR_FIELDS)
-
-
 def _history_events(items: DataFrame, key: list[str]) -> DataFrame:
     """Items that open or close a version, with an ``opens`` flag.
 
@@ -323,7 +286,7 @@ def _history_events(items: DataFrame, key: list[str]) -> DataFrame:
     for part in sorted(tails):
         carry[part] = last
         last = tails[part]
-    schema = (f"{key[0]} long, {key[1]} long, envelope_time timestamp, file_path string, "
+    schema = (f"{key[0]} long, {key[1]} long, envelope_time long, file_path string, "
               "item_index int, opens boolean")
 
     def flag(batches):
@@ -338,7 +301,7 @@ def _history_events(items: DataFrame, key: list[str]) -> DataFrame:
                     and int(pdf[key[1]].iloc[0]) == prev["k1"]:
                 prev_ins.iloc[0], prev_vals.iloc[0] = prev["ins"], prev["vals"]
             has_prev = prev_ins.notna()
-            prev_ins = prev_ins.fillna(False).astype(bool)
+            prev_ins = prev_ins.eq(True)
             ins = pdf["is_insert"].astype(bool)
             opens = ins & (~has_prev | ~prev_ins | (prev_vals != pdf["vals"]))
             closes = ~ins & has_prev & prev_ins
@@ -370,13 +333,13 @@ def _number_versions(events: DataFrame, key: list[str]) -> DataFrame:
         last_k = (int(pdf[key[0]].iloc[-1]), int(pdf[key[1]].iloc[-1]))
         on_last = (pdf[key[0]] == last_k[0]) & (pdf[key[1]] == last_k[1])
         return {"f0": int(pdf[key[0]].iloc[0]), "f1": int(pdf[key[1]].iloc[0]),
-                "first_time": pdf["envelope_time"].iloc[0],
+                "first_time": int(pdf["envelope_time"].iloc[0]),
                 "l0": last_k[0], "l1": last_k[1],
                 "last_opens": int(pdf["opens"][on_last].sum()),
                 "all_last": bool(on_last.all())}
 
     parts = partition_summaries(
-        rows, summarize, "f0 long, f1 long, first_time timestamp, l0 long, l1 long, "
+        rows, summarize, "f0 long, f1 long, first_time long, l0 long, l1 long, "
                          "last_opens long, all_last boolean")
     order = sorted(parts)
     before, after = {}, {}
@@ -391,15 +354,15 @@ def _number_versions(events: DataFrame, key: list[str]) -> DataFrame:
     for i, part in enumerate(order):
         nxt = parts[order[i + 1]] if i + 1 < len(order) else None
         after[part] = None if nxt is None else ((nxt["f0"], nxt["f1"]), nxt["first_time"])
-    schema = (f"{key[0]} long, {key[1]} long, version_no int, valid_from timestamp, "
-              "valid_to timestamp, file_path string, item_index int")
+    schema = (f"{key[0]} long, {key[1]} long, version_no int, valid_from long, "
+              "valid_to long, file_path string, item_index int")
 
     def number(batches):
         for pdf in batches:
             part = int(pdf[PART].iloc[0])
             same_next = ((pdf[key[0]] == pdf[key[0]].shift(-1))
                          & (pdf[key[1]] == pdf[key[1]].shift(-1)))
-            valid_to = pdf["envelope_time"].shift(-1).where(same_next)
+            valid_to = pdf["envelope_time"].astype("Int64").shift(-1).where(same_next)
             nxt = after[part]
             if nxt is not None and (int(pdf[key[0]].iloc[-1]), int(pdf[key[1]].iloc[-1])) == nxt[0]:
                 valid_to.iloc[-1] = nxt[1]
@@ -419,6 +382,7 @@ def _number_versions(events: DataFrame, key: list[str]) -> DataFrame:
 def source_history_of(parents: DataFrame) -> DataFrame:
     """Version history (SCD type 2) of every source key.
 
+    Times pass through the scans as microseconds, so no time zone touches them.
     The open version of a key always holds the values of its latest item
     when that item is an insert, so an insert opens a version exactly when
     the previous item is absent, a delete, or carries other values; a
@@ -431,12 +395,15 @@ def source_history_of(parents: DataFrame) -> DataFrame:
              .dropDuplicates(["file_path", "item_index"]))
     # The scans compare keys as integers; a missing id is a key of its own.
     flagged = items.select(
-        *[F.coalesce(k, F.lit(MISSING_KEY)).alias(k) for k in key], *ORDER_FIELDS, (F.col("FFAction") == "I" + END).alias("is_insert"),
+        *[F.coalesce(k, F.lit(MISSING_KEY)).alias(k) for k in key],
+        F.unix_micros("envelope_time").alias("envelope_time"), "file_path", "item_index",
+        (F.col("FFAction") == "I" + END).alias("is_insert"),
         F.to_json(F.struct(*STATE_FIELDS, "DataPartition")).alias("vals"))
     versions = _number_versions(_history_events(flagged, key), key)
     values = items.select("file_path", "item_index", *STATE_FIELDS, "DataPartition")
     return versions.join(values, ["file_path", "item_index"]).select(
-        *[F.nullif(k, F.lit(MISSING_KEY)).alias(k) for k in key], "version_no", "valid_from", "valid_to", "file_path", "item_index",
+        *[F.nullif(k, F.lit(MISSING_KEY)).alias(k) for k in key], "version_no",
+        *[F.timestamp_micros(t).alias(t) for t in ("valid_from", "valid_to")], "file_path", "item_index",
         *STATE_FIELDS, "DataPartition")
 
 
@@ -544,20 +511,6 @@ def feed_parent_export(spark, data_dir):
     return export_records_of(_parents(spark, data_dir)).where(~F.col("rejected")).drop("rejected")
 
 
-def feed_sources_current(spark, data_dir):
-    return current_from_state(merge_state(None, _parents(spark, data_dir)))
-
-
-def feed_auditors_current(spark, data_dir):
-    parents = _parents(spark, data_dir)
-    current = current_from_state(merge_state(None, parents))
-    return current_auditors_of(current, auditor_children_of(parents))
-
-
-def feed_sources_history(spark, data_dir):
-    return source_history_of(_parents(spark, data_dir))
-
-
 def feed_resent_envelopes(spark, data_dir):
     return resent_envelopes_of(parse_envelopes(tables.feed_envelopes(spark, data_dir)))
 

@@ -7,6 +7,8 @@ Catalyst prune columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import _parse_datatype_string
 
@@ -48,6 +50,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
+def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Names the present files of tables: another one once a file comes, goes or changes."""
+    found = []
+    for name in names:
+        files = spark.read.parquet(table_path(data_dir, name)).select("_metadata").select(
+            F.xxhash64("_metadata.file_path", "_metadata.file_size",
+                       "_metadata.file_modification_time").alias("file")).distinct()
+        total = files.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
+        found.append(f"{name}={total}")
+    return hashlib.sha256(" ".join([data_dir.rstrip("/"), *found]).encode()).hexdigest()[:16]
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table over all cores when its files give fewer splits.
 

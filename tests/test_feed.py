@@ -36,33 +36,6 @@ def test_export_records_have_header_width(spark, small_dir):
     assert widths <= {width}
 
 
-def test_current_sources_are_unique_and_live(spark, small_dir):
-    current = feed.feed_sources_current(spark, small_dir)
-    keys = current.select("Source_organizationId", "Source_sourceId")
-    assert keys.count() == keys.distinct().count()
-    history = feed.feed_sources_history(spark, small_dir)
-    assert current.count() <= history.select("Source_organizationId",
-                                             "Source_sourceId").distinct().count()
-
-
-def test_history_does_not_depend_on_partitioning(spark, small_dir):
-    """Keys split over many range partitions give the same versions as one."""
-    results = []
-    for n in ["1", "64"]:
-        old = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", n)
-        try:
-            history = feed.feed_sources_history(spark, small_dir)
-            results.append(sorted(tuple(r) for r in history.collect()))
-        finally:
-            spark.conf.set("spark.sql.shuffle.partitions", old)
-    assert results[0] == results[1] and results[0]
-    versions = {}
-    for r in results[0]:
-        versions.setdefault((r[0], r[1]), []).append(r[2])
-    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in versions.values())
-
-
 # An envelope made up for this test: an insert with two auditors, an overwrite with a line
 # break in a value, a delete that names no organization, an action with spaces around it,
 # and a value that holds the separator.

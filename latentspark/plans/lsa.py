@@ -2,12 +2,12 @@
 
 Fit
     corpus -> ordered index terms per document (lemmatized, filtered)
-           -> term counts per document (long table, partial aggregation)
            -> vocabulary: the ``size`` terms of highest corpus count
-           -> TF-IDF vectors (JVM-side CountVectorizer model x IDF weights)
-           -> truncated SVD (MLlib RowMatrix): sigma and V
+           -> TF-IDF rows, packed inside each document's task
+           -> truncated SVD in few passes over them: sigma and V
            -> term factors (V, V*sigma, unit rows) and document factors
               (US = A V, U = US / sigma, unit rows), all keyed tables.
+    Each stage runs when something asks for it, once.
 
 Only the vocabulary and V (both bounded by ``size`` x ``k``) are held on the
 Spark driver; everything that grows with the corpus stays distributed.
@@ -20,18 +20,19 @@ Search
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from latentspark.functions.vectors import scale, unit_or_null
-from latentspark.operators.factorize import TruncatedSVD, truncated_svd
+from latentspark.operators.factorize import TruncatedSVD
 from latentspark.operators.ranking import top_k_per_group
 from latentspark.operators.similarity import top_k_matches
+from latentspark.operators.sparse_svd import ROWS, pack_entries, truncated_svd
 from latentspark.plans import corpus as C
 from latentspark.session import ensure_checkpoint_dir
 from latentspark.sources import tables
@@ -59,6 +60,12 @@ class SemanticIndex:
     def rank(self) -> int:
         return self.svd.rank
 
+    @cached_property
+    def term_weights(self) -> pd.DataFrame:
+        """(term_id, term, idf) in order of term_id; as large as the vocabulary, which is limited."""
+        found = self.vocabulary.select("term_id", "term", "idf").collect()
+        return pd.DataFrame(found, columns=["term_id", "term", "idf"]).sort_values("term_id")
+
     def singular_values(self, spark: SparkSession) -> DataFrame:
         pdf = pd.DataFrame({"concept": np.arange(self.rank, dtype=np.int32),
                             "sigma": self.svd.sigma.astype(float)})
@@ -89,96 +96,126 @@ def _term_factor_frame(spark, vocab_pdf: pd.DataFrame, svd: TruncatedSVD) -> Dat
         pdf, "term_id int, term string, v array<double>, vs array<double>, vs_unit array<double>")
 
 
-def term_counts_and_vocabulary(spark: SparkSession, doc_terms: DataFrame, key: str,
-                               n_docs: int, size: int):
-    """Term counts per document and the ``size`` terms of highest corpus count.
+def vocabulary_of(doc_terms: DataFrame, n_docs: int, size: int) -> pd.DataFrame:
+    """(term_id, term, cf, df, idf): the ``size`` terms of highest corpus count.
 
-    Returns (tf, vocabulary frame, vocabulary pandas frame).  The vocabulary
-    is cut to ``size`` rows, so it may live on the Spark driver; ties in
-    corpus count go to the smaller term.
+    Cut to ``size`` rows, so it may live on the Spark driver; ties in corpus
+    count go to the smaller term.  Terms are counted before anything is shuffled.
     """
-    tf = (doc_terms.select(key, F.explode("terms").alias("term"))
-          .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
-          .checkpoint(eager=True))
-    top = (tf.groupBy("term").agg(F.sum("tf").alias("cf"), F.count(F.lit(1)).alias("df"))
+    every = F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("cf"), F.lit(0).alias("df")))
+    once = F.transform(F.array_distinct("terms"),
+                       lambda t: F.struct(t.alias("term"), F.lit(0).alias("cf"), F.lit(1).alias("df")))
+    top = (doc_terms.select(F.inline(F.concat(every, once)))
+           .groupBy("term").agg(F.sum("cf").alias("cf"), F.sum("df").alias("df"))
            .orderBy(F.col("cf").desc(), F.col("term").asc()).limit(size).collect())
-    vocab_pdf = pd.DataFrame({
+    vocabulary = pd.DataFrame({
         "term_id": np.arange(len(top), dtype=np.int32),
         "term": [r["term"] for r in top],
         "cf": np.array([r["cf"] for r in top], dtype=np.int64),
         "df": np.array([r["df"] for r in top], dtype=np.int64),
     })
-    vocab_pdf["idf"] = np.log((n_docs + 1.0) / (vocab_pdf["df"].to_numpy() + 1.0))
-    vocabulary = spark.createDataFrame(
-        vocab_pdf, "term_id int, term string, cf long, df long, idf double")
-    return tf, vocabulary, vocab_pdf
+    vocabulary["idf"] = np.log((n_docs + 1.0) / (vocabulary["df"].to_numpy() + 1.0))
+    return vocabulary
 
 
-def svd_of_terms(doc_terms: DataFrame, vocab_pdf: pd.DataFrame, n_docs: int,
-                 k: int) -> TruncatedSVD:
-    """Truncated SVD of the TF-IDF matrix of ``doc_terms`` over a vocabulary.
+def _tfidf_rows(terms: pd.Series, ids: dict[str, int], idf: np.ndarray):
+    """(row, term_id, tfidf) of a batch's index terms, sorted by row and term."""
+    found = np.fromiter((ids.get(t, -1) for row in terms for t in row), dtype=np.int64)
+    key = np.repeat(np.arange(len(terms)), terms.str.len().to_numpy(dtype=np.int64)) * len(idf) + found
+    key, count = np.unique(key[found >= 0], return_counts=True)
+    return key // len(idf), key % len(idf), count * idf[key % len(idf)]
 
-    Term counting and IDF weighting run in the JVM (a count vectorizer with
-    a fixed vocabulary, then an element-wise product), so the SVD reads
-    sparse vectors straight from the document table.
-    """
-    n_terms = len(vocab_pdf)
-    if n_terms == 0:
+
+def svd_of_terms(doc_terms: DataFrame, vocabulary: pd.DataFrame, n_docs: int,
+                 k: int) -> TruncatedSVD:
+    """Truncated SVD of the TF-IDF matrix of ``doc_terms`` over a vocabulary."""
+    idf = vocabulary["idf"].to_numpy()
+    if not len(idf):
         return TruncatedSVD(np.zeros(0), np.zeros((0, 0)), n_docs, 0)
-    counter = CountVectorizerModel.from_vocabulary(
-        list(vocab_pdf["term"]), inputCol="terms", outputCol="counts")
-    weigher = ElementwiseProduct(scalingVec=Vectors.dense(vocab_pdf["idf"].to_numpy()),
-                                 inputCol="counts", outputCol="tfidf")
-    vectors = weigher.transform(counter.transform(doc_terms.select("terms"))).select("tfidf")
-    return truncated_svd(vectors, k, n_docs, n_terms)
+    ids = dict(zip(vocabulary["term"], range(len(idf))))
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pack_entries(*_tfidf_rows(batch["terms"], ids, idf))
+
+    return truncated_svd(doc_terms.select("terms").mapInPandas(pack, ROWS).checkpoint(), k, n_docs, len(idf))
+
+
+class FittedIndex(SemanticIndex):
+    """An index over a corpus whose stages run when they are first needed."""
+
+    def __init__(self, corpus: DataFrame, lemmas: DataFrame, k: int, size: int):
+        ensure_checkpoint_dir(corpus.sparkSession)
+        self.corpus, self.lemmas, self.k, self.size = corpus, lemmas, k, size
+
+    @cached_property
+    def doc_terms(self) -> DataFrame:
+        return C.document_terms_of(self.corpus, self.lemmas).checkpoint()
+
+    @cached_property
+    def n_docs(self) -> int:
+        return self.doc_terms.count()
+
+    @cached_property
+    def term_weights(self) -> pd.DataFrame:
+        return vocabulary_of(self.doc_terms, self.n_docs, self.size)
+
+    @property
+    def n_terms(self) -> int:
+        return len(self.term_weights)
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        return self.corpus.sparkSession.createDataFrame(
+            self.term_weights, "term_id int, term string, cf long, df long, idf double")
+
+    @cached_property
+    def weights(self) -> DataFrame:
+        # The vocabulary holds at most ``size`` rows: a proven bound for broadcasting.
+        known = F.broadcast(self.vocabulary.select("term", "term_id", "idf"))
+        return (self.doc_terms.select("file_path", F.explode("terms").alias("term")).join(known, "term")
+                .groupBy("file_path", "term_id", "term", "idf").agg(F.count(F.lit(1)).alias("tf"))
+                .select("file_path", "term_id", "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")))
+
+    @cached_property
+    def svd(self) -> TruncatedSVD:
+        return svd_of_terms(self.doc_terms, self.term_weights, self.n_docs, self.k)
+
+    @cached_property
+    def term_concepts(self) -> DataFrame:
+        return _term_factor_frame(self.corpus.sparkSession, self.term_weights, self.svd)
+
+    @cached_property
+    def document_concepts(self) -> DataFrame:
+        return factor_rows(document_vectors(self.doc_terms, self), self.svd.sigma)
 
 
 def fit_index(spark: SparkSession, corpus: DataFrame, lemmas: DataFrame,
               k=DEFAULT_RANK, size=DEFAULT_VOCABULARY) -> SemanticIndex:
-    """Fit the semantic index on a corpus (``file_path``, ``content``)."""
-    k = _resolve(k, DEFAULT_RANK)
-    size = _resolve(size, DEFAULT_VOCABULARY)
-    ensure_checkpoint_dir(spark)
-
-    doc_terms = C.document_terms_of(corpus, lemmas).checkpoint(eager=True)
-    n_docs = doc_terms.count()
-    tf, vocabulary, vocab_pdf = term_counts_and_vocabulary(
-        spark, doc_terms, "file_path", n_docs, size)
-    n_terms = len(vocab_pdf)
-
-    # The vocabulary holds at most ``size`` rows: a proven bound for broadcasting.
-    weights = (tf.join(F.broadcast(vocabulary.select("term", "term_id", "idf")), "term")
-               .select("file_path", "term_id", "term", "tf",
-                       (F.col("tf") * F.col("idf")).alias("tfidf")))
-    svd = svd_of_terms(doc_terms, vocab_pdf, n_docs, k)
-
-    term_concepts = _term_factor_frame(spark, vocab_pdf, svd)
-    document_concepts = _document_factors(spark, corpus, weights, term_concepts, svd)
-    return SemanticIndex(vocabulary, weights, term_concepts, document_concepts, svd,
-                         n_docs, n_terms, lemmas)
-
-
-def document_vectors(corpus: DataFrame, weights: DataFrame, term_concepts: DataFrame,
-                     rank: int, key: str = "file_path") -> DataFrame:
+    """The semantic index of a corpus (``file_path``, ``content``)."""
+    return FittedIndex(corpus, lemmas, _resolve(k, DEFAULT_RANK), _resolve(size, DEFAULT_VOCABULARY))
+
+
+def document_vectors(doc_terms: DataFrame, index: SemanticIndex, key: str = "file_path") -> DataFrame:
     """(key, us): each document's TF-IDF row times V, zeros for no index term.
 
-    V is at most ``size`` x ``k`` doubles, so it is broadcast to the long
-    TF-IDF table.  The products are summed per (document, concept) with a
-    partial aggregation, so a document ships at most ``k`` partial sums per
-    task and the final group per document holds exactly ``k`` values.
+    V holds at most ``size`` x ``k`` doubles, so every task gets it and nothing is shuffled.
     """
-    if rank == 0:
-        return corpus.select(key, F.array().cast("array<double>").alias("us"))
-    parts = (weights.select(key, "term_id", "tfidf")
-             .join(F.broadcast(term_concepts.select("term_id", "v")), "term_id")
-             .select(key, F.posexplode(scale(F.col("v"), F.col("tfidf")))
-                     .alias("concept", "w")))
-    zeros = corpus.select(key, F.explode(F.sequence(F.lit(0), F.lit(rank - 1))).alias("concept"),
-                          F.lit(0.0).alias("w"))
-    sums = parts.unionByName(zeros).groupBy(key, "concept").agg(F.sum("w").alias("w"))
-    return (sums.groupBy(key)
-            .agg(F.sort_array(F.collect_list(F.struct("concept", "w"))).alias("cw"))
-            .select(key, F.col("cw.w").alias("us")))
+    weights, v = index.term_weights, index.svd.v
+    ids, idf = dict(zip(weights["term"], range(len(weights)))), weights["idf"].to_numpy()
+
+    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            us = np.zeros((len(batch), v.shape[1]))
+            if len(idf):
+                row, term, value = _tfidf_rows(batch["terms"], ids, idf)
+                first = np.flatnonzero(np.diff(row, prepend=-1))
+                for begin, end in zip(first, np.append(first[1:], len(row))):
+                    us[row[begin]] = value[begin:end] @ v[term[begin:end]]
+            yield pd.DataFrame({key: batch[key], "us": list(us)})
+
+    kind = doc_terms.schema[key].dataType.simpleString()
+    return doc_terms.select(key, "terms").mapInPandas(project, f"{key} {kind}, us array<double>")
 
 
 def factor_rows(us: DataFrame, sigma: np.ndarray, key: str = "file_path") -> DataFrame:
@@ -199,14 +236,8 @@ def factor_rows(us: DataFrame, sigma: np.ndarray, key: str = "file_path") -> Dat
         unit_or_null(F.col("us"), F.col("norm"), ZERO_NORM * max_norm).alias("us_unit"))
 
 
-def _document_factors(spark, corpus, weights, term_concepts, svd) -> DataFrame:
-    """US = A V per document, U = US / sigma, and unit-length US rows."""
-    us = document_vectors(corpus, weights, term_concepts, svd.rank)
-    return factor_rows(us, svd.sigma)
-
-
 # ---------------------------------------------------------------------------
-# Index cache: one fit per session, data folder and parameters
+# Index cache: one fit per session, state of the tables and parameters
 # ---------------------------------------------------------------------------
 
 _INDEXES: dict = {}
@@ -215,7 +246,8 @@ _INDEXES: dict = {}
 def index_for(spark: SparkSession, data_dir: str, k=DEFAULT_RANK,
               size=DEFAULT_VOCABULARY) -> SemanticIndex:
     """Fit (once per session and parameters) the index of a data folder."""
-    key = (spark.sparkContext.applicationId, data_dir, _resolve(k, DEFAULT_RANK),
+    tables_now = tables.fingerprint(spark, data_dir, "corpus_files", "lemma_forms")
+    key = (spark.sparkContext.applicationId, tables_now, _resolve(k, DEFAULT_RANK),
            _resolve(size, DEFAULT_VOCABULARY))
     if key not in _INDEXES:
         _INDEXES[key] = fit_index(spark, tables.corpus_files(spark, data_dir),

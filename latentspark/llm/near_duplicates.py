@@ -5,9 +5,9 @@ an element of its own, weighted by inverse document frequency.  Two documents'
 samples agree with a probability equal to their weighted Jaccard similarity.
 Bands of samples put likely pairs into one bucket; within a bucket, leaders are
 compared with the other members, never all with all, and only a similarity of
-at least ``SIMILARITY`` links.  Where a bucket stays in several classes, what each
-document has for itself bounds its similarity with any other, and only pairs
-that can still reach the threshold are compared.
+at least ``SIMILARITY`` links.  Where a bucket stays in several classes, two bounds
+tell which pairs can still reach the threshold: what a document has for itself, and
+the shingles that only one of two bitmaps shows.  Only those pairs are compared.
 
 Document frequencies are kept in a fixed number of hashed counters.  They tell
 common passages from the rest at any corpus size, since both a passage's count
@@ -22,11 +22,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from latentspark.llm.components import connected_components
 from latentspark.llm.tokens import BoundedMemory
-from latentspark.session import ensure_checkpoint_dir, work_dir
+from latentspark.operators.broadcast import broadcast_if_small
+from latentspark.session import ensure_checkpoint_dir, free_disk, work_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -35,6 +36,7 @@ COUNTER_BITS = 18
 RARE_BONUS = 0.25  # how much more the rarest shingle weighs than one that all documents have
 FIRST_LEADERS, MORE_LEADERS = 16, 8
 BLOCK = 1 << 16
+BITMAP_LONGS = 32  # 2,048 bits; longer texts fill them, which makes the bound weaker, never wrong
 WORD = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -219,6 +221,36 @@ def shared_weights(sets: DataFrame, weights: np.ndarray) -> DataFrame:
             .select("node", "total", (F.col("total") - F.coalesce("own", F.lit(0.0))).alias("shared")))
 
 
+def bitmaps(sets: DataFrame) -> DataFrame:
+    """(node, bits): each set's shingles, hashed into a bitmap of longs."""
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bits = np.zeros((len(batch), BITMAP_LONGS * 64), dtype=np.uint8)
+            for row, packed in enumerate(batch["shingles"]):
+                bits[row, np.frombuffer(packed, np.uint32) % np.uint32(bits.shape[1])] = 1
+            yield pd.DataFrame({"node": batch["node"], "bits": list(np.packbits(bits, axis=1).view(np.int64))})
+
+    return sets.select("node", "shingles").mapInPandas(draw, "node long, bits array<long>")
+
+
+def _can_reach(least: float) -> Column:
+    """Whether two open members may have a similarity of ``least``.
+
+    Each bit that one bitmap alone shows stands for a shingle that the other set
+    lacks, and no shingle weighs less than 1.
+    """
+
+    def alone(one: str, other: str) -> Column:
+        return sum((F.bit_count(F.col(one)[k].bitwiseAND(F.bitwise_not(F.col(other)[k])))
+                    for k in range(BITMAP_LONGS)), F.lit(0))
+
+    both = F.col("total") + F.col("its_total")
+    most = F.least("shared", "its_shared")
+    closest = F.least(F.col("total") - alone("bits", "its_bits"), F.col("its_total") - alone("its_bits", "bits"))
+    return (most >= least * (both - most)) & (closest >= least * (both - closest))
+
+
 def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of buckets that hold several classes, with ``component`` and the bucket's size."""
     labelled = (members.drop("size", "component").join(classes, "node", "left")
@@ -233,9 +265,10 @@ def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, text_hash, class_id, kept) for each row of (doc_id, text).
 
-    ``class_id`` is the smallest doc_id that links reach, itself included, and
-    ``kept`` marks the rows with that id.  Rows without an id are never kept
-    beside one that has an id.
+    ``class_id`` is the smallest doc_id that links reach, itself included.  ``kept``
+    marks the row with that id; of several, the text of the smallest hash.  Rows
+    without an id are never kept beside one that has an id.  Rows with equal id and
+    text are marked alike.
     """
     spark = docs.sparkSession
     least = similarity - 1e-6  # sums in another order may differ in their last digits
@@ -256,13 +289,14 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     sets = spark.read.parquet(f"{path}/sets")
 
     pairs = members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b"))
-    links = similar(pairs.distinct(), sets, weights, similarity).checkpoint()
-    classes = connected_components(links)
+    classes = connected_components(similar(pairs.distinct(), sets, weights, similarity))
+    free_disk(spark)
     leaders = FIRST_LEADERS
     # A bucket of several classes gets more leaders, until all its members have been one.
     open_members = _in_mixed_buckets(members.where("size > 2"), classes).checkpoint()
-    shares = shared_weights(sets.join(open_members.select("node").distinct(), "node"), weights)
-    open_members = (open_members.join(shares, "node")
+    open_sets = sets.join(open_members.select("node").distinct(), "node").checkpoint()
+    shares = shared_weights(open_sets, weights)
+    open_members = (open_members.join(shares.join(bitmaps(open_sets), "node"), "node")
                     .where(F.col("shared") >= least * F.col("total")))
     while True:
         labelled = _in_mixed_buckets(open_members, classes).checkpoint()
@@ -271,32 +305,38 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         chosen = labelled.where(
             (F.col("size") <= leaders)
             | (F.pmod(F.xxhash64("bucket", "node"), F.col("size")) < leaders)).select(
-            "bucket", *(F.col(c).alias(f"its_{c}") for c in ("node", "component", "total", "shared")))
-        most = F.least("shared", "its_shared")
+            "bucket", *(F.col(c).alias(f"its_{c}") for c in ("node", "component", "total", "shared", "bits")))
         pairs = (labelled.join(chosen, "bucket").where(
-            (F.col("component") != F.col("its_component"))
-            & (most >= least * (F.col("total") + F.col("its_total") - most)))
+            (F.col("component") != F.col("its_component")) & _can_reach(least))
             .select(F.least("node", "its_node").alias("a"), F.greatest("node", "its_node").alias("b")))
-        new = similar(pairs.distinct(), sets, weights, similarity)
-        links = links.union(new).checkpoint()
-        classes = connected_components(links)
+        new = similar(pairs.distinct(), open_sets, weights, similarity)
+        # The classes so far are links enough between their members.
+        classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                       .unionByName(new))
+        free_disk(spark)
         open_members = labelled.where(F.col("size") > leaders)
         leaders *= MORE_LEADERS
 
     rows = prints.select("doc_id", "text_hash", "content")
     rows = (rows.join(classes.withColumnRenamed("node", "content"), "content", "left")
             .withColumn("component", F.coalesce("component", "content")))
-    lowest = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    best = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    lowest = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.min(best).alias("best"))
     return (rows.join(lowest, "component")
-            .select("doc_id", "text_hash", "class_id",
-                    F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")))
+            .select("doc_id", "text_hash", "class_id", (best == F.col("best")).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents with one row left of each class, the one of the smallest doc_id."""
-    dropped = duplicate_classes(docs, similarity).where("not kept").select(
-        F.col("doc_id").alias("dropped_id"), "text_hash").distinct()
-    own = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    left = docs.join(dropped, docs["doc_id"].cast("long").eqNullSafe(dropped["dropped_id"])
-                     & (own == dropped["text_hash"]), "left_anti")
-    return left.dropDuplicates(["doc_id", "text"])
+    """The documents with one row left of each class.
+
+    Only ids and hashes are shuffled, and the rows that occur again in full.
+    """
+    classes = duplicate_classes(docs, similarity).select(F.struct("doc_id", "text_hash").alias("row"), "kept")
+    rows = (classes.groupBy("row").agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
+            .where("not kept or copies > 1").checkpoint())
+    text = F.coalesce("text", F.lit(""))
+    keyed = docs.select(F.struct(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("row"), F.struct("*").alias("doc"))
+    once = keyed.join(broadcast_if_small(rows.select("row")), "row", "left_anti")
+    again = (keyed.join(broadcast_if_small(rows.where("kept").select("row")), "row", "left_semi")
+             .groupBy("row").agg(F.first("doc").alias("doc")))
+    return once.select("doc.*").unionByName(again.select("doc.*"))

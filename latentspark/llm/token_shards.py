@@ -125,7 +125,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     """Write the ids of (doc_id, text), each document closed by ``end_id``, by ascending doc_id.
 
     A null text counts as empty.  Rows without an id come first; repeated ids
-    stand side by side, by text.
+    stand side by side, by a hash of their text.
     """
     tokenizer = tokenizer or default_tokenizer("byte_bpe_50k.json")
     end = np.array([end_id], dtype="<u4").tobytes()
@@ -143,8 +143,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
         if held:
             yield pd.DataFrame({"file": [build_file(held, part, number)[:-1]]})
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    (rows.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # Ties go by hash, since Spark samples the columns of a range for its driver.
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
+    (rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
      .mapInPandas(build, "file binary")
      .select(F.col("file").cast("string").alias("value"))
      .write.option("maxRecordsPerFile", 1).option("encoding", "ISO-8859-1")

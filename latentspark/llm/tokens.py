@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS, CACHED_SPANS = 250_000, 80_000
+CACHED_WORDS, CACHED_SPANS = 600_000, 600_000
 LONGEST_CACHED = 48
 
 # Words as byte-level files cut them: a leading space belongs to the word.

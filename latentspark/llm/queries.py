@@ -50,7 +50,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document, with surrogates for personal data."""
     docs = _documents(spark, data_dir)
-    return docs.withColumn("text", surrogate_column("text", "latentspark"))
+    return docs.withColumn("text", surrogate_column("text"))
 
 
 def toxic_severity(spark: SparkSession, data_dir: str) -> DataFrame:

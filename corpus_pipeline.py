@@ -38,8 +38,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, personal data replaced; set the key in the session's settings."""
-    key = spark.conf.get(SURROGATE_KEY, "latentspark")
+    """All documents, personal data replaced under the session's key, or one drawn for this run."""
+    key = spark.conf.get(SURROGATE_KEY, None)
     replaced = docs.withColumn("text", surrogate_column("text", key))
     # Surrogates have the length of what they replace, but for addresses of the network.
     return (replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

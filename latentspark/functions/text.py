@@ -78,7 +78,7 @@ def whitespace_tokens(text: Column) -> Column:
     split-on-whitespace tokenizer.
     """
     lowered = F.lower(text)
-    body = F.regexp_replace(lowered, r"[ \t\n\x0B\f\r]+$", "")
+    body = F.regexp_replace(lowered, r"[ \t\n\x0B\f\r]+\z", "")
     return F.when(body == "", F.array().cast("array<string>")).otherwise(
         F.split(body, r"[ \t\n\x0B\f\r]", -1))
 

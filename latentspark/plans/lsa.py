@@ -40,6 +40,7 @@ from latentspark.sources import tables
 DEFAULT_RANK = 90
 DEFAULT_VOCABULARY = 20_000
 DEFAULT_RESULTS = 10
+SCORE_DECIMALS = 9  # scores that agree so far are ties
 # Relative norm below which a scaled row counts as zero (no direction).
 ZERO_NORM = 1e-9
 
@@ -196,7 +197,8 @@ def fit_index(spark: SparkSession, corpus: DataFrame, lemmas: DataFrame,
     return FittedIndex(corpus, lemmas, _resolve(k, DEFAULT_RANK), _resolve(size, DEFAULT_VOCABULARY))
 
 
-def document_vectors(doc_terms: DataFrame, index: SemanticIndex, key: str = "file_path") -> DataFrame:
+def document_vectors(doc_terms: DataFrame, index: SemanticIndex, key: str = "file_path",
+                     keep_terms: bool = False) -> DataFrame:
     """(key, us): each document's TF-IDF row times V, zeros for no index term.
 
     V holds at most ``size`` x ``k`` doubles, so every task gets it and nothing is shuffled.
@@ -212,10 +214,12 @@ def document_vectors(doc_terms: DataFrame, index: SemanticIndex, key: str = "fil
                 first = np.flatnonzero(np.diff(row, prepend=-1))
                 for begin, end in zip(first, np.append(first[1:], len(row))):
                     us[row[begin]] = value[begin:end] @ v[term[begin:end]]
-            yield pd.DataFrame({key: batch[key], "us": list(us)})
+            yield batch.assign(us=list(us))[columns]
 
-    kind = doc_terms.schema[key].dataType.simpleString()
-    return doc_terms.select(key, "terms").mapInPandas(project, f"{key} {kind}, us array<double>")
+    columns = [key, "us", "terms"] if keep_terms else [key, "us"]
+    schema = f"{key} {doc_terms.schema[key].dataType.simpleString()}, us array<double>"
+    return doc_terms.select(key, "terms").mapInPandas(
+        project, schema + (", terms array<string>" if keep_terms else ""))
 
 
 def factor_rows(us: DataFrame, sigma: np.ndarray, key: str = "file_path") -> DataFrame:

@@ -77,9 +77,9 @@ def daily_item_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # One space-separated field: a quoted run that closes at a quote followed by
 # a space or the line end (group "q"), else everything up to the next space.
-_FIELD = r'(?:"(.*?)"(?= |$)|([^ ]*))'
+_FIELD = r'(?:"(.*?)"(?= |\z)|([^ ]*))'
 # The first three fields of a line; further fields are not captured.
-_THREE_FIELDS = rf"^{_FIELD}(?: {_FIELD}(?: {_FIELD})?)?"
+_THREE_FIELDS = rf"(?s)^{_FIELD}(?: {_FIELD}(?: {_FIELD})?)?"
 
 
 def _field(line: Column, n: int) -> Column:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from latentspark.functions import text as T
 from latentspark.plans import corpus
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -96,3 +99,9 @@ def test_pivot_has_a_row_per_stem_and_a_column_per_shelf(spark):
     assert wide.columns == ["stem", "maps", "tales"]
     assert sorted(map(tuple, wide.collect())) == [
         ("a", [], ["river"]), ("b", ["hill", "hill"], None)]
+
+
+def test_only_spaces_at_the_very_end_are_cut(spark):
+    rows = spark.createDataFrame([("A b \u0085",), ("a  ",), ("a \t\n",)], "text string")
+    found = [r[0] for r in rows.select(T.whitespace_tokens(F.col("text"))).collect()]
+    assert found == [["a", "b", "\u0085"], ["a", " "], ["a"]]

@@ -209,3 +209,10 @@ def test_key_payload(spark, table_dir):
     assert got == want
     assert got[11] == ("quoted key", '{id:"abc", num:-3, tag:"t"}', "abc", -3, True)
     assert got[12] == ("onlykey", None, None, None, False)
+
+
+def test_quotes_go_whatever_characters_they_hold(spark):
+    lines = spark.createDataFrame([(1, 'k "a\rb" c'), (2, '"x y"\u0085 z'), (3, 'k "a b"')],
+                                  "line_no long, line string")
+    found = [tuple(r)[1:] for r in records.split_delimited(lines).orderBy("line_no").collect()]
+    assert found == [("k", "a\rb", "c"), ('"x', 'y"\u0085', "z"), ("k", "a b", None)]

@@ -10,12 +10,15 @@ word rule is not one of the two known here.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 CACHED_WORDS, CACHED_SPANS = 600_000, 600_000
@@ -26,7 +29,7 @@ SPACED_WORDS = re.compile(
     r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 # Words as word-end files cut them: lower case, white space dropped, single digits.
 BARE_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
-WIDE_SPACE = re.compile(r"\s\s|^\s|\s\Z")
+WIDE_SPACE = re.compile(r"[\t-\r ][\t-\r ]")  # the white space that PLAIN admits
 # Characters that Python and the library class alike and that normalization keeps.
 PLAIN = re.compile(r"[\x00-\x1b\x20-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-įı-ɏ"
                    r"‐-‧‰-⁞€]*")
@@ -64,6 +67,7 @@ class BoundedMemory(dict):
                     memory.clear()
                     memory.older = {}
             BoundedMemory.in_use = self.use
+            _return_memory()
         ids = self.older.get(key)
         if ids is None:
             ids = self.make(key)
@@ -76,6 +80,14 @@ class BoundedMemory(dict):
         return ids
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the machine; libraries otherwise keep it for their next use."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim is not None:
+        trim(0)
+
+
 def id_bytes(ids) -> bytes:
     return np.array(ids, dtype="<u4").tobytes()
 
@@ -97,7 +109,8 @@ class TokenEncoder:
 
     def _word_ids(self, word: str) -> bytes:
         symbols = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-        return id_bytes([t.id for t in self.library.model.tokenize(symbols)])
+        ids = [t.id for t in self.library.model.tokenize(symbols)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _split_ids(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, self.split(text)))
@@ -109,7 +122,7 @@ class TokenEncoder:
             return id_bytes(self.library.encode(text, add_special_tokens=False).ids)
         if self.lower:
             return b"".join(map(self.spans.__getitem__, text.lower().split()))
-        if WIDE_SPACE.search(text):  # a run of spaces is cut with sight of what follows it
+        if text[:1].isspace() or text[-1:].isspace() or WIDE_SPACE.search(text):  # a run of spaces is cut with sight of what follows it
             return self._split_ids(text)
         first, *rest = text.split(" ")
         return self._split_ids(first) + b"".join(map(self.spans.__getitem__, rest))

@@ -21,7 +21,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-CACHED_WORDS, CACHED_SPANS = 600_000, 600_000
+CACHED = 600_000
+CACHED_LOWER = 250_000  # texts in lower case have fewer different words
 LONGEST_CACHED = 48
 
 # Words as byte-level files cut them: a leading space belongs to the word.
@@ -101,11 +102,12 @@ class TokenEncoder:
         self.library = Tokenizer.from_file(path)
         self.specials = [t["content"] for t in spec["added_tokens"]]
         self.split, self.lower = _word_rule(spec)
-        self.words = BoundedMemory(self._word_ids, CACHED_WORDS, "tokens")
+        limit = CACHED_LOWER if self.lower else CACHED
+        self.words = BoundedMemory(self._word_ids, limit, "tokens")
         # Between single spaces lie a word and its punctuation, which also recur.
         self.spans = BoundedMemory(
             self._split_ids if self.lower else lambda s: self._split_ids(" " + s),
-            CACHED_SPANS, "tokens")
+            limit, "tokens")
 
     def _word_ids(self, word: str) -> bytes:
         symbols = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)

@@ -13,9 +13,12 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from latentspark.functions.hashtags import hashtag_counts, register_hashtag_function
+from latentspark.functions.hashtags import HASHTAG_PATTERN, hashtag_counts, register_hashtag_function
 from latentspark.functions.timestamps import parse_zoned_timestamp, utc_date, utc_hour
 from latentspark.operators.heavy_hitters import frequent_items
+from latentspark.operators.ranking import top_k_per_group
+from latentspark.plans import corpus
+from latentspark.session import ensure_checkpoint_dir
 from latentspark.sources import tables
 
 POST_SCHEMA = (
@@ -160,6 +163,29 @@ def hashtag_pairs_of(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     return grouped.where(F.col("posts") >= min_posts)
 
 
+def hashtag_keywords_of(posts: DataFrame, lemmas: DataFrame, n: int = 10) -> DataFrame:
+    """(hashtag, rank, term, tf, df, weight): what the posts of each hashtag are about.
+
+    A hashtag's words are the index terms of all posts that carry it, each post once
+    and without its hashtags.  They weigh by count, and less the more hashtags have
+    them; ties go to the smaller term.  Words are counted per post before posts meet
+    their hashtags.
+    """
+    ensure_checkpoint_dir(posts.sparkSession)
+    first = first_deliveries(posts, ["text"])
+    tags = first.select("post_id", F.explode(F.map_keys(hashtag_counts(F.col("text")))).alias("hashtag"))
+    text = F.regexp_replace("text", HASHTAG_PATTERN, " ").alias("text")
+    words = (corpus.terms_from_text(first.select("post_id", text), lemmas, "post_id")
+             .groupBy("post_id", "term").agg(F.count("*").alias("n")))
+    counts = tags.join(words, "post_id").groupBy("hashtag", "term").agg(F.sum("n").alias("tf")).checkpoint()
+    spread = counts.groupBy("term").agg(F.count("*").alias("df"))
+    hashtags = tags.select("hashtag").distinct().count()
+    weight = F.col("tf") * F.log(F.lit(hashtags + 1.0) / (F.col("df") + 1))
+    return top_k_per_group(counts.join(spread, "term").withColumn("weight", weight), ["hashtag"],
+                           [F.round("weight", 9).desc(), F.col("term")], n).select(
+        "hashtag", "rank", "term", "tf", "df", "weight")
+
+
 def hashtag_daily_trend_of(posts: DataFrame) -> DataFrame:
     """Hashtags by UTC day of first deliveries, with the mean of the last seven days.
 
@@ -243,6 +269,11 @@ def hashtag_daily_trend(spark, data_dir):
     return hashtag_daily_trend_of(post_parse(spark, data_dir))
 
 
+def hashtag_keywords(spark, data_dir):
+    """The ten words most characteristic of each hashtag's posts."""
+    return hashtag_keywords_of(post_parse(spark, data_dir), tables.lemma_forms(spark, data_dir))
+
+
 def user_post_counts(spark, data_dir):
     return user_post_counts_of(post_parse(spark, data_dir))
 

@@ -48,8 +48,8 @@ def default_tokenizer(name: str) -> str:
 class BoundedMemory(dict):
     """Results of ``make`` by string, in two generations so that it stays bounded.
 
-    Worker processes outlive their tasks, so one ``use`` at a time has memories:
-    the first new string of another use empties those of the one before.
+    Worker processes outlive their tasks, so one ``use`` at a time has memories
+    (see ``begin_use``).
     """
 
     known: list[BoundedMemory] = []
@@ -62,13 +62,7 @@ class BoundedMemory(dict):
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        if BoundedMemory.in_use != self.use:
-            for memory in BoundedMemory.known:
-                if memory.use != self.use:
-                    memory.clear()
-                    memory.older = {}
-            BoundedMemory.in_use = self.use
-            _return_memory()
+        begin_use(self.use)
         ids = self.older.get(key)
         if ids is None:
             ids = self.make(key)
@@ -81,6 +75,17 @@ class BoundedMemory(dict):
         return ids
 
 
+def begin_use(use: str) -> None:
+    """Empty the memories of the use before, if this worker process served another one."""
+    if BoundedMemory.in_use != use:
+        for memory in BoundedMemory.known:
+            if memory.use != use:
+                memory.clear()
+                memory.older = {}
+        BoundedMemory.in_use = use
+        _return_memory()
+
+
 def _return_memory() -> None:
     """Give freed memory back to the machine; libraries otherwise keep it for their next use."""
     pa.default_memory_pool().release_unused()

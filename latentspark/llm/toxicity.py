@@ -16,6 +16,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from latentspark.llm.tokens import begin_use
+
 MAX_LABELLED = 20_000  # documents that the fit takes, by hash of their id
 MAX_FEATURES = 5_000  # of those that tell toxic from clean documents best
 REJECT_AT = 0.5  # expected severity from which a document is toxic
@@ -87,6 +89,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
 
     @F.udf("array<string>")
     def listed(text):
+        begin_use("toxicity")
         return list(text_features(text))
 
     # At most ``max_labelled`` ids travel to the documents.
@@ -131,6 +134,7 @@ def severity_of(model: SeverityModel):
 
     @F.pandas_udf("double")
     def severity(texts: pd.Series) -> pd.Series:
+        begin_use("toxicity")
         return texts.map(model.expected).astype(float)
 
     return severity

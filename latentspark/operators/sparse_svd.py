@@ -12,7 +12,7 @@ as it has rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -79,11 +79,14 @@ def _orthonormal(block: np.ndarray, scale: float) -> np.ndarray:
     return u[:, s > 1e-13 * scale]
 
 
-def truncated_svd(rows: DataFrame, k: int, n_rows: int, n_cols: int) -> TruncatedSVD:
+def truncated_svd(rows: DataFrame, k: int, n_rows: int, n_cols: int,
+                  more_rows: Callable[[np.ndarray], np.ndarray] | None = None) -> TruncatedSVD:
     """Top singular values and right vectors of packed ``rows`` (see ``pack_entries``).
 
     ``rows`` is read once a pass, so it should be checkpointed or cached.  ``k`` is
     clamped to the matrix; values below 1e-6 times the largest are dropped.
+    ``more_rows`` is the ``gram_product`` of rows that are known in another form;
+    ``n_rows`` counts them too.
     """
     k, tasks = min(k, n_rows, n_cols), rows.rdd.getNumPartitions()
     if k <= 0:
@@ -93,6 +96,8 @@ def truncated_svd(rows: DataFrame, k: int, n_rows: int, n_cols: int) -> Truncate
     basis, small = np.zeros((n_cols, 0)), np.zeros((0, 0))
     while True:
         image = gram_product(rows, block, tasks)
+        if more_rows is not None:
+            image += more_rows(block)
         basis = np.hstack([basis, block])
         seen = basis.T @ image
         # The small matrix is symmetric; its last columns are the new block's.

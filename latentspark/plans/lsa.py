@@ -20,7 +20,7 @@ Search
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -80,7 +80,7 @@ def _resolve(value, default):
     return int(value)
 
 
-def _term_factor_frame(spark, vocab_pdf: pd.DataFrame, svd: TruncatedSVD) -> DataFrame:
+def term_factors(spark, vocab_pdf: pd.DataFrame, svd: TruncatedSVD) -> DataFrame:
     v = svd.v
     vs = v * svd.sigma[None, :]
     norms = np.sqrt((vs ** 2).sum(axis=1)) if vs.size else np.zeros(len(vocab_pdf))
@@ -119,6 +119,15 @@ def vocabulary_of(doc_terms: DataFrame, n_docs: int, size: int) -> pd.DataFrame:
     return vocabulary
 
 
+def document_weights(doc_terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(file_path, term_id, term, tf, tfidf) of every index term of every document."""
+    # The index parameters limit the vocabulary: a proven bound for broadcasting.
+    known = F.broadcast(vocabulary.select("term", "term_id", "idf"))
+    return (doc_terms.select("file_path", F.explode("terms").alias("term")).join(known, "term")
+            .groupBy("file_path", "term_id", "term", "idf").agg(F.count(F.lit(1)).alias("tf"))
+            .select("file_path", "term_id", "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")))
+
+
 def _tfidf_rows(terms: pd.Series, ids: dict[str, int], idf: np.ndarray):
     """(row, term_id, tfidf) of a batch's index terms, sorted by row and term."""
     found = np.fromiter((ids.get(t, -1) for row in terms for t in row), dtype=np.int64)
@@ -127,9 +136,12 @@ def _tfidf_rows(terms: pd.Series, ids: dict[str, int], idf: np.ndarray):
     return key // len(idf), key % len(idf), count * idf[key % len(idf)]
 
 
-def svd_of_terms(doc_terms: DataFrame, vocabulary: pd.DataFrame, n_docs: int,
-                 k: int) -> TruncatedSVD:
-    """Truncated SVD of the TF-IDF matrix of ``doc_terms`` over a vocabulary."""
+def svd_of_terms(doc_terms: DataFrame, vocabulary: pd.DataFrame, n_docs: int, k: int,
+                 more_rows: Callable[[np.ndarray], np.ndarray] | None = None) -> TruncatedSVD:
+    """Truncated SVD of the TF-IDF matrix of ``doc_terms`` over a vocabulary.
+
+    ``more_rows`` stands for documents known in another form, as in ``truncated_svd``.
+    """
     idf = vocabulary["idf"].to_numpy()
     if not len(idf):
         return TruncatedSVD(np.zeros(0), np.zeros((0, 0)), n_docs, 0)
@@ -139,7 +151,8 @@ def svd_of_terms(doc_terms: DataFrame, vocabulary: pd.DataFrame, n_docs: int,
         for batch in batches:
             yield pack_entries(*_tfidf_rows(batch["terms"], ids, idf))
 
-    return truncated_svd(doc_terms.select("terms").mapInPandas(pack, ROWS).checkpoint(), k, n_docs, len(idf))
+    return truncated_svd(doc_terms.select("terms").mapInPandas(pack, ROWS).checkpoint(), k, n_docs, len(idf),
+                         more_rows)
 
 
 class FittedIndex(SemanticIndex):
@@ -172,11 +185,7 @@ class FittedIndex(SemanticIndex):
 
     @cached_property
     def weights(self) -> DataFrame:
-        # The vocabulary holds at most ``size`` rows: a proven bound for broadcasting.
-        known = F.broadcast(self.vocabulary.select("term", "term_id", "idf"))
-        return (self.doc_terms.select("file_path", F.explode("terms").alias("term")).join(known, "term")
-                .groupBy("file_path", "term_id", "term", "idf").agg(F.count(F.lit(1)).alias("tf"))
-                .select("file_path", "term_id", "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")))
+        return document_weights(self.doc_terms, self.vocabulary)
 
     @cached_property
     def svd(self) -> TruncatedSVD:
@@ -184,7 +193,7 @@ class FittedIndex(SemanticIndex):
 
     @cached_property
     def term_concepts(self) -> DataFrame:
-        return _term_factor_frame(self.corpus.sparkSession, self.term_weights, self.svd)
+        return term_factors(self.corpus.sparkSession, self.term_weights, self.svd)
 
     @cached_property
     def document_concepts(self) -> DataFrame:

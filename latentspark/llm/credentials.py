@@ -38,7 +38,34 @@ NORMAL_LIMIT = 2.93  # two-sided 0.01, shared by three tests
 FALSE_SHARE = 0.05
 # The chance that two, and that three, letters of ordinary writing are the same.
 SAME_TWO, SAME_THREE = 0.065, 0.0055
-SPANS = "array<struct<start: int, kind: int, end: int>>"
+SPAN = "struct<start: int, kind: int, end: int>"
+BLOCK = 256  # items that a scan gathers at a time
+
+
+def scan(items: Column, start: Column, step, kind: str) -> Column:
+    """The results of ``step(state, item) -> (next state, result)`` along an array.
+
+    Results of the type ``kind`` are gathered in blocks, since an array is copied
+    whenever something is added to it.
+    """
+    def add(done, item):
+        state, result = step(done["state"], item)
+        return F.struct(state.alias("state"), F.concat(done["told"], F.array(result)).alias("told"))
+
+    def add_block(done, block):
+        first = F.struct(done["state"].alias("state"), F.array().cast(f"array<{kind}>").alias("told"))
+        return F.transform(F.array(F.aggregate(block, first, add)), lambda r: F.struct(
+            r["state"].alias("state"), F.concat(done["told"], F.array(r["told"])).alias("told")))[0]
+
+    def all_blocks(whole):
+        at = F.sequence(F.lit(0), F.floor((F.size(whole) - 1) / BLOCK).cast("int"))
+        blocks = F.transform(at, lambda i: F.slice(whole, i * BLOCK + 1, F.lit(BLOCK)))
+        first = F.struct(start.alias("state"), F.array().cast(f"array<array<{kind}>>").alias("told"))
+        return F.when(F.size(whole) > 0, F.flatten(F.aggregate(blocks, first, add_block)["told"])).otherwise(
+            F.array().cast(f"array<{kind}>"))
+
+    # Arrays of one, here and above, hold what is used more than once, so that it is computed once.
+    return F.transform(F.array(items), all_blocks)[0]
 
 
 def match_spans(text: Column, pattern: str, kind: int, value_group: int = 0,
@@ -50,17 +77,38 @@ def match_spans(text: Column, pattern: str, kind: int, value_group: int = 0,
     steps = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), sizes[0].alias("size"),
                          sizes[1].alias("value"))
 
-    def add(done, step):
-        start = done["at"] + step["gap"]
-        end = start + F.coalesce(step["size"], F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(
-            step["value"] >= least, F.concat(done["spans"], span)).otherwise(done["spans"])
-            .alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.when(F.size(gaps) > 1, F.aggregate(steps, start, add)["spans"]).otherwise(
-        F.array().cast(SPANS))
+    def place(at, match):
+        start = at + match["gap"]
+        end = start + F.coalesce(match["size"], F.lit(0))
+        return end, F.when(match["value"] >= least, F.struct(
+            start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
+
+    return F.when(F.size(gaps) > 1, F.filter(
+        scan(steps, F.lit(0), place, SPAN), lambda s: s.isNotNull())).otherwise(
+        F.array().cast(f"array<{SPAN}>"))
+
+
+def free_strings(text: Column, encoded: Column, base: Column) -> Column:
+    """(start, kind, end, value) of the ``encoded`` spans that share no character with ``base``."""
+    def told(span, value, taken):
+        return F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"),
+                        value.alias("value"), taken.alias("taken"))
+
+    values = F.regexp_extract_all(text, F.lit(ENCODED), F.lit(0))
+    spans = F.array_sort(F.concat(
+        F.transform(base, lambda s: told(s, F.lit(None).cast("string"), F.lit(False))),
+        F.zip_with(encoded, values, lambda s, value: told(s, value, F.lit(False)))))
+    is_base = lambda s: s["kind"] < KINDS.index("random")
+    kind = "struct<start: int, kind: int, end: int, value: string, taken: boolean>"
+    # Forwards the end of the base spans so far is known, backwards the start of the next one.
+    spans = scan(spans, F.lit(0), lambda end, s: (
+        F.when(is_base(s), F.greatest(end, s["end"])).otherwise(end),
+        told(s, s["value"], end > s["start"])), kind)
+    spans = scan(F.reverse(spans), F.lit(2 ** 31 - 1), lambda start, s: (
+        F.when(is_base(s), s["start"]).otherwise(start),
+        told(s, s["value"], s["taken"] | (start < s["end"]))), kind)
+    return F.when(F.size(encoded) > 0, F.reverse(F.filter(
+        spans, lambda s: ~is_base(s) & ~s["taken"]))).otherwise(F.array().cast(f"array<{kind}>"))
 
 
 def writing_chance(value: Column) -> Column:
@@ -68,8 +116,7 @@ def writing_chance(value: Column) -> Column:
     alphabet = F.coalesce(*[F.when(value.rlike(p), F.lit(a)) for p, a in ALPHABETS.items()])
     shaped = F.array(F.struct(value.alias("value"), alphabet.alias("alphabet")))
     coded = F.transform(shaped, lambda s: F.struct(
-        F.transform(F.sequence(F.lit(1), F.length(s["value"])),
-                    lambda i: F.position(F.substr(s["value"], i, F.lit(1)), s["alphabet"])).alias("codes"),
+        F.transform(F.split(s["value"], ""), lambda c: F.position(c, s["alphabet"])).alias("codes"),
         F.length(s["value"]).cast("double").alias("n"),
         F.length(s["alphabet"]).cast("double").alias("m")))
 
@@ -137,14 +184,12 @@ def secret_spans(docs: DataFrame) -> DataFrame:
         match_spans(text, HEXADECIMAL, 2).alias("hex"),
         match_spans(text, ENCODED, 3).alias("encoded"))
     base = base.withColumn("base", F.array_sort(F.concat("assign", "access", "hex")))
-    free = F.filter("encoded", lambda e: ~F.exists("base", lambda b: (
-        b["start"] < e["end"]) & (e["start"] < b["end"])))
-    rows = base.withColumn("free", free).select(
+    rows = base.withColumn("free", free_strings(text, F.col("encoded"), F.col("base"))).select(
         "doc_id", F.size("assign").cast("long").alias("n_assign"),
         F.size("access").cast("long").alias("n_access"), F.size("hex").cast("long").alias("n_hex"),
-        "base", F.transform("free", lambda e: F.struct(e.alias("span"), writing_chance(
-            F.substr("text", e["start"] + 1, e["end"] - e["start"])).alias("chance")))
-        .alias("random"))
+        "base", F.transform("free", lambda e: F.struct(
+            F.struct(e["start"].alias("start"), e["kind"].alias("kind"), e["end"].alias("end")).alias("span"),
+            writing_chance(e["value"]).alias("chance"))).alias("random"))
     path = f"{work_dir(docs.sparkSession, 'secrets')}/spans"
     rows.write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)

@@ -32,3 +32,18 @@ def test_values_and_vectors(spark, shape, k, tasks):
 def test_a_matrix_without_entries(spark):
     found = sparse_svd.truncated_svd(packed(spark, np.zeros((4, 3)), 2), 2, 4, 3)
     assert found.rank == 0 and found.v.shape == (3, 0)
+
+
+def test_one_sum_reaches_the_driver_however_many_tasks(spark, monkeypatch):
+    a = np.random.default_rng(3).standard_normal((80, 50))
+    rows, x, sent = packed(spark, a, 12), np.eye(50)[:, :7], []
+    collect = type(rows).collect
+
+    def counted(frame):
+        found = collect(frame)
+        sent.extend(len(r["total"]) for r in found)
+        return found
+
+    monkeypatch.setattr(type(rows), "collect", counted)
+    assert np.allclose(sparse_svd.gram_product(rows, x), a.T @ (a @ x))
+    assert sum(sent) == x.nbytes

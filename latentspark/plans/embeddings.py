@@ -10,12 +10,13 @@ operator, so no step gathers the rows in one place.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from latentspark.functions.vectors import norm
 from latentspark.operators.factorize import TruncatedSVD, truncated_svd
 from latentspark.operators.similarity import top_k_matches
 from latentspark.sources import tables
@@ -101,10 +102,17 @@ def embedding_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbors_of(rows: DataFrame, key: str, col: str, n: int = DEFAULT_NEIGHBORS) -> DataFrame:
     """For every non-zero vector, the ``n`` rows of highest cosine, itself included."""
-    length = norm(F.col(col))
-    units = (rows.select(key, col, length.alias("_norm")).where(F.col("_norm") > 0)
-             .select(key, F.transform(col, lambda x: x / F.col("_norm")).alias("unit"))
-             .persist())
+    kind = rows.schema[key].dataType.simpleString()
+
+    def to_unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                found = np.stack(batch[col])
+                length = np.sqrt((found ** 2).sum(axis=1))
+                there = length > 0
+                yield pd.DataFrame({key: batch[key][there], "unit": list(found[there] / length[there, None])})
+
+    units = tables.spread(rows.select(key, col)).mapInPandas(to_unit, f"{key} {kind}, unit array<double>").persist()
     count = units.count()
     matches = top_k_matches(units, key, "unit", units, key, "unit", n,
                             left_rows=count, right_rows=count,

@@ -105,3 +105,14 @@ def test_only_spaces_at_the_very_end_are_cut(spark):
     rows = spark.createDataFrame([("A b \u0085",), ("a  ",), ("a \t\n",)], "text string")
     found = [r[0] for r in rows.select(T.whitespace_tokens(F.col("text"))).collect()]
     assert found == [["a", "b", "\u0085"], ["a", " "], ["a"]]
+
+
+def test_terms_are_looked_up_without_moving_words(spark, monkeypatch):
+    files = spark.createDataFrame([("a", "Rivers' banks, the RIVERS ran 3 times"), ("b", ""), ("c", None), ("d", "of it")],
+                                  "file_path string, content string")
+    lemmas = spark.createDataFrame([("rivers", "river"), ("banks", "bank"), ("ran", "of")], "form string, lemma string")
+    found = corpus.document_terms_of(files, lemmas)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert dict(found.collect())["a"] == ["river", "bank", "river", "times"]
+    monkeypatch.setattr(corpus, "MAX_LOOKUP_LEMMAS", 2)  # a table that is too large is joined
+    assert sorted(corpus.document_terms_of(files, lemmas).collect()) == sorted(found.collect())

@@ -40,8 +40,9 @@ def _parsed(lines: DataFrame) -> DataFrame:
     # The reader stops after the first object; as an array's only element before a mark,
     # the line must end where its object ends.
     whole = F.from_json(F.concat(F.lit("["), "json", F.lit(",0]")), "array<string>", STRICT_JSON)
-    return (lines.select("line_no", "received_at", "json", doc.alias("p"),
-                         (F.size(whole) == 2).alias("whole"))
+    # A row of its own for each parsed line: else every use of its fields would parse it again.
+    read = F.explode(F.array(F.struct(doc.alias("p"), (F.size(whole) == 2).alias("whole")))).alias("read")
+    return (lines.select("line_no", "received_at", "json", read).select("line_no", "received_at", "json", "read.*")
             .withColumn("u", F.from_json("p.user", USER_SCHEMA, STRICT_JSON)))
 
 

@@ -77,7 +77,7 @@ def english_lemmas(corpus: DataFrame) -> DataFrame:
     known = [(form, lemma) for lemma, *forms in map(str.split, IRREGULAR.split(";")) for form in forms]
     known += [(word, word) for word in WHOLE.split()]
     irregular = F.broadcast(corpus.sparkSession.createDataFrame(known, "form string, irregular string"))
-    words = (corpus.select(F.explode(T.word_tokens(F.col("content"))).alias("word"))
+    words = (corpus.select(F.explode(F.array_distinct(T.word_tokens(F.col("content")))).alias("word"))
              .select(F.lower("word").alias("form")).where(T.is_term(F.col("form"))).distinct().checkpoint())
     options = words.select("form", F.posexplode(base_forms(F.col("form"))).alias("place", "base"))
     used = words.select(F.col("form").alias("base"), F.lit(True).alias("used"))
